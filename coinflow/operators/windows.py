@@ -93,7 +93,8 @@ def window_parts(tx: DataFrame, rates: DataFrame, length: str = WINDOW,
                  slide: str | None = None) -> DataFrame:
     """Per window: ``window`` struct, ``nb_transaction``, ``transaction_total_amount``,
     ``max_amount`` (floored at 0), ``transaction_timestamp`` and ``rate``
-    (closing rate, else 0), the parts every statistics column is made of."""
+    (closing rate, else 0) and ``has_rate``, the parts every statistics
+    column is made of."""
     window = F.window("arrival_ts", length, slide) if slide else F.window("arrival_ts", length)
     parts = _per_window(_per_hash(union_transactions_rates(tx, rates), window))
     count = F.coalesce(F.col("count"), F.lit(0)).cast("long")
@@ -104,6 +105,7 @@ def window_parts(tx: DataFrame, rates: DataFrame, length: str = WINDOW,
         F.greatest(F.coalesce(F.col("top"), F.lit(0.0)), F.lit(0.0)).alias("max_amount"),
         F.when(count == 0, F.lit("")).otherwise(F.col("last_text")).alias("transaction_timestamp"),
         F.coalesce(F.col("closing_rate"), F.lit(0.0)).alias("rate"),
+        F.col("closing_rate").isNotNull().alias("has_rate"),
     )
 
 

@@ -28,16 +28,28 @@ def read_feed(spark: SparkSession, path: str, with_key: bool = False) -> DataFra
     return spark.read.schema(ENVELOPE).parquet(path).select(*cols)
 
 
+def _is_dir(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.getFileStatus(p).isDirectory()
+
+
 def stream_feed(spark: SparkSession, path: str, max_files_per_trigger: int | None = None,
                 with_key: bool = False) -> DataFrame:
-    """An archived feed folder read as a stream of envelope rows.
+    """A feed read as a stream of envelope rows.
 
-    New parquet files dropped into ``path`` are picked up as they appear;
-    ``max_files_per_trigger`` bounds the size of one micro-batch.
+    ``path`` is a folder that parquet files are dropped into (each new file
+    is picked up once), or a single parquet file.  ``max_files_per_trigger``
+    bounds the size of one micro-batch.
     """
     reader = spark.readStream.schema(ENVELOPE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    if not _is_dir(spark, path):
+        folder, name = path.rstrip("/").rsplit("/", 1)
+        reader = reader.option("pathGlobFilter", name)
+        path = folder
     cols = list(ENVELOPE_COLUMNS) + (["msg_key"] if with_key else [])
     return reader.parquet(path).select(*cols)
 
