@@ -86,13 +86,23 @@ def reason_name(code: Column) -> Column:
 
 
 def parse_records(records: DataFrame, feed: str) -> DataFrame:
-    """One projection: envelope, typed fields, ``code`` and, for rejected
-    messages only, the raw ``value``.  Copies are not merged."""
+    """Envelope, typed fields, ``code`` and, for rejected messages only, the
+    raw ``value``.  Copies are not merged.
+
+    The two parses are projected as columns first and everything else reads
+    those columns: expressions that use the parse inside a conditional branch
+    would otherwise evaluate it again, since common-subexpression elimination
+    does not reach into branches.
+    """
     key = NUMBER_KEY[feed]
-    obj = parse_object(F.col("value"))
-    number = checked_number(obj, parse_number(F.col("value"), key), key)
+    parsed = records.select(
+        *ENVELOPE_KEYS, "value",
+        parse_object(F.col("value")).alias("_obj"),
+        parse_number(F.col("value"), key).alias("_num"))
+    obj = F.col("_obj")
+    number = checked_number(obj, F.col("_num"), key)
     code = reject_code(feed, obj, number)
-    return records.select(
+    return parsed.select(
         *ENVELOPE_KEYS,
         *_fields(feed, obj, F.when(code == ACCEPTED, number)),
         code.alias("code"),

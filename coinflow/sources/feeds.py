@@ -18,14 +18,23 @@ def feed_path(base: str, feed: str) -> str:
     return f"{base.rstrip('/')}/{FEED_TABLES[feed]}.parquet"
 
 
-def read_feed(spark: SparkSession, path: str, with_key: bool = False) -> DataFrame:
+def read_feed(spark: SparkSession, path: str, with_key: bool = False,
+              spread: bool = True) -> DataFrame:
     """An archived feed as a batch DataFrame of envelope columns.
 
     Only the envelope columns are selected, so the parquet scan reads no
-    other column.
+    other column.  With ``spread``, a scan that yields fewer splits than the
+    cluster has cores (a small table in one parquet row group) is spread
+    round-robin over all cores, since decoding the JSON messages is the
+    costly step; a large table already has many splits and is left alone.
     """
     cols = list(ENVELOPE_COLUMNS) + (["msg_key"] if with_key else [])
-    return spark.read.schema(ENVELOPE).parquet(path).select(*cols)
+    df = spark.read.schema(ENVELOPE).parquet(path).select(*cols)
+    if spread:
+        cores = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < cores:
+            df = df.repartition(cores)
+    return df
 
 
 def _is_dir(spark: SparkSession, path: str) -> bool:
