@@ -167,3 +167,84 @@ def asof_rate(targets, rates):
         i = bisect.bisect_right(times, t["arrival_ts"])
         out[(t["partition_id"], t["seq"])] = rs[i - 1]["rate"] if i else 0.0
     return out
+
+
+def day_of(ts):
+    return ts.astimezone(timezone.utc).date()
+
+
+def hour_of(ts):
+    return floor_window(ts, 3600)
+
+
+def normal(text):
+    return None if text is None else text.strip().lower()
+
+
+def block_dedup(blocks):
+    by_hash = defaultdict(list)
+    out = []
+    for b in blocks:
+        if b["block_hash"] is None:
+            out.append(dict(b, announcements=1))
+        else:
+            by_hash[b["block_hash"]].append(b)
+    for rows in by_hash.values():
+        first = min(rows, key=ord_key)
+        out.append(dict(first, announcements=len(rows)))
+    return out
+
+
+def previous_arrival(rows):
+    s = sorted(rows, key=ord_key)
+    return {(r["partition_id"], r["seq"]): (s[i - 1]["arrival_ts"] if i else None)
+            for i, r in enumerate(s)}
+
+
+def late_arrivals(recs):
+    out = {}
+    by_part = defaultdict(list)
+    for r in recs:
+        by_part[r["partition_id"]].append(r)
+    for part, rows in by_part.items():
+        rows.sort(key=lambda r: r["seq"])
+        best = None
+        for r in rows:
+            if best is not None and r["arrival_ts"] < best:
+                out[(part, r["seq"])] = (best - r["arrival_ts"]).total_seconds()
+            best = r["arrival_ts"] if best is None else max(best, r["arrival_ts"])
+    return out
+
+
+def offset_gaps(recs):
+    out = set()
+    by_part = defaultdict(set)
+    for r in recs:
+        by_part[r["partition_id"]].add(r["seq"])
+    for part, seqs in by_part.items():
+        s = sorted(seqs)
+        for a, b in zip(s, s[1:]):
+            if b - a > 1:
+                out.add((part, a + 1, b - 1, b - a - 1))
+    return out
+
+
+def sessions(tx, gap=600):
+    s = sorted(tx, key=lambda r: r["arrival_ts"])
+    out = []
+    cur = None
+    for r in s:
+        if cur is None or (r["arrival_ts"] - cur["last"]).total_seconds() >= gap:
+            cur = {"start": r["arrival_ts"], "last": r["arrival_ts"], "n": 0, "hashes": set()}
+            out.append(cur)
+        cur["last"] = r["arrival_ts"]
+        cur["n"] += 1
+        if r["transaction_hash"] is not None:
+            cur["hashes"].add(r["transaction_hash"])
+    return {c["start"]: (c["last"] + timedelta(seconds=gap), c["n"], len(c["hashes"])) for c in out}
+
+
+def rate_outages(rates, limit=900):
+    s = sorted(rates, key=ord_key)
+    return {a["arrival_ts"]: (b["arrival_ts"], (b["arrival_ts"] - a["arrival_ts"]).total_seconds())
+            for a, b in zip(s, s[1:]) if (b["arrival_ts"] - a["arrival_ts"]).total_seconds() > limit}
