@@ -8,6 +8,7 @@ session's checkpoint folder (``spark.checkpoint.dir``) unless given paths.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -239,7 +240,10 @@ def index_feeds(spark: SparkSession, base: str, actions_path: str | None = None,
     actions_path = actions_path or fresh_folder(spark, "index-actions")
     rejects_path = rejects_path or fresh_folder(spark, "feed-rejects")
     feeds = inputs.all_records(spark, base)
-    classified = {f: decode.classified_records(df, f) for f, df in feeds.items()}
+    # The rejects and the actions are two writes over the same decoded
+    # records; keep the narrow decoded rows rather than parse twice.
+    classified = {f: decode.classified_records(df, f).persist(StorageLevel.MEMORY_AND_DISK)
+                  for f, df in feeds.items()}
     tx = decode.accepted(classified[TRANSACTION], TRANSACTION)
     rates = decode.accepted(classified[RATE], RATE)
     blk = decode.accepted(classified[BLOCK], BLOCK)
@@ -251,7 +255,10 @@ def index_feeds(spark: SparkSession, base: str, actions_path: str | None = None,
         decode.rejected(classified[BLOCK], BLOCK))
     tables.merge_by_key(spark, rejects_path, rejected, ["feed", "partition_id", "seq"],
                         partition_by=("feed",))
-    return tables.merge_by_key(spark, actions_path, actions, ["id"], partition_by=("index",))
+    written = tables.merge_by_key(spark, actions_path, actions, ["id"], partition_by=("index",))
+    for df in classified.values():
+        df.unpersist()
+    return written
 
 
 # ---------------------------------------------------------------- transactions

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,6 +42,9 @@ def merge_latest_by_hash(spark: SparkSession, tx: DataFrame, root: str) -> DataF
     hashed = tx.where(F.col("transaction_hash").isNotNull())
     seen = tables.read_current(spark, root, part=MERGED)
     fresh = hashed if seen is None else hashed.join(seen, ["partition_id", "seq"], "left_anti")
+    # Both parts of the new version read the new records: keep the narrow
+    # decoded rows instead of decoding the feed twice.
+    fresh = fresh.persist(StorageLevel.MEMORY_AND_DISK)
     update = _per_hash(fresh)
     current = tables.read_current(spark, root, part=LATEST)
     if current is None:
@@ -61,6 +65,7 @@ def merge_latest_by_hash(spark: SparkSession, tx: DataFrame, root: str) -> DataF
             F.greatest("a.last_arrival_ts", "b.last_arrival_ts").alias("last_arrival_ts"))
         ids = seen.unionByName(fresh.select("partition_id", "seq"))
     path = tables.write_version(spark, root, {LATEST: merged, MERGED: ids})
+    fresh.unpersist()
     return latest_view(spark.read.parquet(f"{path}/{LATEST}"))
 
 
