@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from coinflow.config import WINDOW
 from coinflow.functions.time_buckets import record_order
+from coinflow.operators import decode
 from coinflow.schemas import RATE, TRANSACTION
 
 # Exact decimal sum of amounts: order-independent, returned as a double.
@@ -89,14 +90,56 @@ def _per_window(per_hash: DataFrame) -> DataFrame:
     )
 
 
+def _window_column(length: str, slide: str | None) -> Column:
+    return F.window("arrival_ts", length, slide) if slide else F.window("arrival_ts", length)
+
+
 def window_parts(tx: DataFrame, rates: DataFrame, length: str = WINDOW,
                  slide: str | None = None) -> DataFrame:
     """Per window: ``window`` struct, ``nb_transaction``, ``transaction_total_amount``,
     ``max_amount`` (floored at 0), ``transaction_timestamp`` and ``rate``
     (closing rate, else 0) and ``has_rate``, the parts every statistics
-    column is made of."""
-    window = F.window("arrival_ts", length, slide) if slide else F.window("arrival_ts", length)
-    parts = _per_window(_per_hash(union_transactions_rates(tx, rates), window))
+    column is made of.  ``tx`` and ``rates`` are decoded, distinct records."""
+    window = _window_column(length, slide)
+    return _finish(_per_window(_per_hash(union_transactions_rates(tx, rates), window)))
+
+
+def window_parts_from_records(tx_records: DataFrame, rate_records: DataFrame,
+                              length: str = WINDOW, slide: str | None = None) -> DataFrame:
+    """``window_parts`` straight from the raw feeds, with a single full shuffle.
+
+    Records are parsed next to the scan and hash-partitioned once by
+    ``(window, feed, hash)``.  Archive copies share those three values, so
+    merging copies and keeping the last amount per hash both run inside
+    that partitioning; only the per-hash rows travel to the final,
+    per-window step.  A hash repeated all through the feed is spread over
+    its windows, so its largest group is a share of one window's data.
+    """
+    t = decode.parse_records(tx_records, TRANSACTION).select(
+        F.lit(TRANSACTION).alias("feed"), "partition_id", "seq", "arrival_ts",
+        "transaction_total_amount", "transaction_hash", "transaction_timestamp",
+        F.lit(None).cast("double").alias("rate"), "code")
+    r = decode.parse_records(rate_records, RATE).select(
+        F.lit(RATE).alias("feed"), "partition_id", "seq", "arrival_ts",
+        F.lit(None).cast("double").alias("transaction_total_amount"),
+        F.lit(None).cast("string").alias("transaction_hash"),
+        F.lit(None).cast("string").alias("transaction_timestamp"), "rate", "code")
+    rows = (t.unionByName(r).withColumn("window", _window_column(length, slide))
+            .repartition("window", "feed", "transaction_hash"))
+    keys = [c for c in rows.columns if c != "code"]
+    distinct = (rows.groupBy(*keys).agg(F.max("code").alias("code"))
+                .where(F.col("code") == decode.ACCEPTED).drop("code"))
+    per_hash = (distinct.withColumn("ord", record_order())
+                .groupBy("window", "feed", "transaction_hash")
+                .agg(F.max_by("transaction_total_amount", "ord").alias("amount"),
+                     F.count(F.lit(1)).alias("n"),
+                     F.max("ord").alias("last_ord"),
+                     F.max_by("transaction_timestamp", "ord").alias("last_text"),
+                     F.max_by("rate", "ord").alias("rate")))
+    return _finish(_per_window(per_hash))
+
+
+def _finish(parts: DataFrame) -> DataFrame:
     count = F.coalesce(F.col("count"), F.lit(0)).cast("long")
     return parts.select(
         "window",
@@ -127,6 +170,12 @@ def transaction_stats(tx: DataFrame, rates: DataFrame, length: str = WINDOW) ->
     return stats_from_parts(window_parts(tx, rates, length))
 
 
+def transaction_stats_from_records(tx_records: DataFrame, rate_records: DataFrame,
+                                   length: str = WINDOW, slide: str | None = None) -> DataFrame:
+    """``transaction_stats`` from the raw feeds, with one full shuffle."""
+    return stats_from_parts(window_parts_from_records(tx_records, rate_records, length, slide))
+
+
 def sliding_window_stats(tx: DataFrame, rates: DataFrame, length: str = "15 minutes",
                          slide: str = WINDOW) -> DataFrame:
     """The same statistics over windows of ``length`` starting every ``slide``."""

@@ -73,9 +73,13 @@ def _tx_rates(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame]:
     return inputs.transactions(spark, base), inputs.rates(spark, base)
 
 
+def _raw_tx_rates(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame]:
+    return inputs.records(spark, base, TRANSACTION), inputs.records(spark, base, RATE)
+
+
 def transaction_stats(spark: SparkSession, base: str, length: str = WINDOW) -> DataFrame:
     """Per five-minute window: deduplicated count, total, maximum, euro values."""
-    return windows.transaction_stats(*_tx_rates(spark, base), length)
+    return windows.transaction_stats_from_records(*_raw_tx_rates(spark, base), length)
 
 
 def union_transactions_rates(spark: SparkSession, base: str) -> DataFrame:
@@ -92,7 +96,7 @@ def window_dedup_last(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _parts(spark: SparkSession, base: str) -> DataFrame:
-    return windows.window_parts(*_tx_rates(spark, base))
+    return windows.window_parts_from_records(*_raw_tx_rates(spark, base))
 
 
 def window_count(spark: SparkSession, base: str) -> DataFrame:
@@ -124,7 +128,9 @@ def window_euro_conversion(spark: SparkSession, base: str) -> DataFrame:
 
 
 def sliding_window_stats(spark: SparkSession, base: str) -> DataFrame:
-    return windows.sliding_window_stats(*_tx_rates(spark, base))
+    """Statistics over 15-minute windows starting every 5 minutes."""
+    return windows.transaction_stats_from_records(*_raw_tx_rates(spark, base),
+                                                  "15 minutes", WINDOW)
 
 
 def transaction_stats_rollup(spark: SparkSession, base: str) -> DataFrame:
@@ -226,8 +232,8 @@ def union_documents(spark: SparkSession, base: str) -> DataFrame:
 def index_actions(spark: SparkSession, base: str,
                   params: dict[str, object] | None = None) -> DataFrame:
     """Index actions for window stats, valued blocks and rates."""
-    tx, rates = _tx_rates(spark, base)
-    stats = windows.transaction_stats(tx, rates)
+    rates = inputs.rates(spark, base)
+    stats = transaction_stats(spark, base)
     valued = blocks.block_stats(inputs.blocks(spark, base), rates)
     return documents.index_actions(stats, valued, rates, params)
 

@@ -77,3 +77,11 @@ def test_result_does_not_depend_on_partitioning(spark, base):
     a = windows.transaction_stats(tx, rates)
     b = windows.transaction_stats(tx.repartition(7), rates.repartition(3))
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_single_shuffle_jobs_match_plain_python(spark, base):
+    from coinflow.plans import jobs
+    actual = {r.window_start: r.asDict() for r in jobs.transaction_stats(spark, base).collect()}
+    assert_rows_match(actual, _expected(base), STATS)
+    actual = {r.window_start: r.asDict() for r in jobs.sliding_window_stats(spark, base).collect()}
+    assert_rows_match(actual, _expected(base, length=900, slide=300), STATS)
