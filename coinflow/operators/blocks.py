@@ -57,12 +57,15 @@ def block_dedup(blocks: DataFrame) -> DataFrame:
 
 def valued_distinct_blocks(blocks: DataFrame, rates: DataFrame,
                            bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
-    """Distinct blocks with ``miner``, ``block_reward_euro`` and ``rate``."""
+    """Distinct blocks with ``miner``, ``rate`` (0 before any rate),
+    ``has_rate`` and ``block_reward_euro``."""
     distinct = block_dedup(blocks)
-    valued = asof_last_value(distinct, rates, "rate", "rate", bucket_seconds)
+    valued = asof_last_value(distinct, rates, "rate", "_rate", bucket_seconds, default=None)
+    rate = F.coalesce(F.col("_rate"), F.lit(0.0))
     return valued.select(
-        "*", normal_name(F.col("foundBy")).alias("miner"),
-        (F.col("rate") * F.col("block_reward")).alias("block_reward_euro"))
+        *distinct.columns, normal_name(F.col("foundBy")).alias("miner"),
+        rate.alias("rate"), F.col("_rate").isNotNull().alias("has_rate"),
+        (rate * F.col("block_reward")).alias("block_reward_euro"))
 
 
 def miner_rewards(valued: DataFrame) -> DataFrame:
@@ -121,4 +124,4 @@ def block_rewards_daily(valued: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("blocks"),
                  F.sum("block_reward").alias("reward"),
                  F.sum("block_reward_euro").alias("reward_euro"),
-                 F.count(F.when(F.col("rate") == 0, 1)).alias("unvalued_blocks")))
+                 F.count(F.when(~F.col("has_rate"), 1)).alias("unvalued_blocks")))

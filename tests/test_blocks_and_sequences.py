@@ -104,7 +104,8 @@ def test_block_dedup_and_pool_reports(spark, base):
         e["blocks"] += 1
         e["reward"] += b["block_reward"]
         e["reward_euro"] += b["block_reward"] * x
-        e["unvalued_blocks"] += int(b["block_reward"] * x == 0)
+        earlier = [r for r in rates if r["arrival_ts"] <= b["arrival_ts"]]
+        e["unvalued_blocks"] += int(not earlier)
     got = _keyed(jobs.block_rewards_daily(spark, base), "day")
     assert_rows_match(got, per_day, ("blocks", "reward", "reward_euro", "unvalued_blocks"))
 
