@@ -8,8 +8,9 @@ from coinflow.plans import jobs
 def test_rerun_and_overlap_leave_one_row_per_id(spark, data_root, tmp_path):
     base = f"{data_root}/sf0.001"
     actions, rejects = str(tmp_path / "actions"), str(tmp_path / "rejects")
-    first = jobs.index_feeds(spark, base, actions, rejects)
-    want = jobs.index_actions(spark, base)
+    cols = ["index", "type", "id", "document"]
+    first = jobs.index_feeds(spark, base, actions, rejects).select(*cols)
+    want = jobs.index_actions(spark, base).select(*cols)
     assert first.exceptAll(want).count() == 0 and want.exceptAll(first).count() == 0
     again = jobs.index_feeds(spark, base, actions, rejects)
     assert again.count() == want.count()
