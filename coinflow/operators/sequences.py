@@ -25,6 +25,35 @@ from coinflow.functions.time_buckets import bucket_id, seconds_between
 # Offsets per chunk when scanning a broker partition in offset order.
 SEQ_CHUNK = 1 << 20
 
+# What late_arrivals returns, in DuckDB SQL over the three feed tables.
+LATE_ARRIVALS_SQL = """
+WITH recs AS (
+  SELECT DISTINCT 'transaction' AS feed, partition_id, seq, arrival_ts FROM tx_feed
+  UNION ALL SELECT DISTINCT 'rate', partition_id, seq, arrival_ts FROM rate_feed
+  UNION ALL SELECT DISTINCT 'block', partition_id, seq, arrival_ts FROM block_feed
+), prior AS (
+  SELECT *, max(arrival_ts) OVER (PARTITION BY feed, partition_id ORDER BY seq
+                                  ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS before
+  FROM recs
+)
+SELECT feed, partition_id, seq, arrival_ts,
+       (epoch_us(before) - epoch_us(arrival_ts)) / 1e6 AS lateness_seconds
+FROM prior WHERE arrival_ts < before
+"""
+
+# What offset_gaps returns, in DuckDB SQL over the three feed tables.
+OFFSET_GAPS_SQL = """
+WITH recs AS (
+  SELECT DISTINCT 'transaction' AS feed, partition_id, seq FROM tx_feed
+  UNION ALL SELECT DISTINCT 'rate', partition_id, seq FROM rate_feed
+  UNION ALL SELECT DISTINCT 'block', partition_id, seq FROM block_feed
+), prev AS (
+  SELECT *, lag(seq) OVER (PARTITION BY feed, partition_id ORDER BY seq) AS p FROM recs
+)
+SELECT feed, partition_id, p + 1 AS gap_first, seq - 1 AS gap_last, seq - p - 1 AS missing
+FROM prev WHERE seq - p > 1
+"""
+
 
 def previous_arrival(rows: DataFrame, bucket_seconds: int = 3600) -> DataFrame:
     """``rows`` plus ``prev_arrival_ts``: the arrival time of the row before

@@ -88,6 +88,11 @@ def kafka_feed(spark: SparkSession, bootstrap_servers: str, topic: str,
     )
 
 
+# The distinct records of a feed table, in DuckDB SQL (the table name is
+# filled in): copies share every column, so DISTINCT keeps one of each.
+SOURCE_SQL = "SELECT DISTINCT partition_id, seq, arrival_ts, value FROM {table}"
+
+
 def distinct_records(df: DataFrame) -> DataFrame:
     """One row per record: archive copies share ``(partition_id, seq)``."""
     return df.dropDuplicates(["partition_id", "seq"])
