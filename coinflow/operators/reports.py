@@ -262,3 +262,35 @@ def daily_opening_rate(rates: DataFrame) -> DataFrame:
     return timeline.select(
         "day", F.last("_last", ignorenulls=True).over(before).alias("opening_rate"),
         F.coalesce("rates_in_day", F.lit(0)).cast("long").alias("rates_in_day"))
+
+
+def rate_glitches(rates: DataFrame, factor: float = 10.0) -> DataFrame:
+    """Rates at least ``factor`` times above or below the median rate of the
+    surrounding three UTC hours (their own, the one before and the one after).
+
+    Each rate is counted in the medians of three hour groups; the median is
+    an approximate percentile with a partial step, so no group is collected.
+    """
+    hour = F.floor(F.unix_seconds("arrival_ts") / 3600).cast("long")
+    around = (rates.select(F.explode(F.array(hour - 1, hour, hour + 1)).alias("_h"), "rate")
+              .groupBy("_h")
+              .agg(F.percentile_approx("rate", 0.5, PERCENTILE_ACCURACY).alias("median_rate"),
+                   F.count(F.lit(1)).alias("_n")))
+    ratio = F.col("rate") / F.col("median_rate")
+    return (rates.withColumn("_h", hour).join(around, "_h")
+            .where((F.col("_n") >= 3) & ((ratio >= factor) | (ratio <= 1.0 / factor)))
+            .select("partition_id", "seq", "arrival_ts", "rate", "median_rate",
+                    ratio.alias("ratio")))
+
+
+def pool_name_variants(blocks: DataFrame) -> DataFrame:
+    """Pool names written in two or more spellings that differ only by case or
+    surrounding white space, with the blocks under each normal form."""
+    named = blocks.where(F.col("foundBy").isNotNull())
+    return (named.groupBy(normal_name(F.col("foundBy")).alias("miner"), "foundBy")
+            .agg(F.count(F.lit(1)).alias("_n"))
+            .groupBy("miner")
+            .agg(F.count(F.lit(1)).alias("spellings"), F.sum("_n").alias("blocks"),
+                 F.sort_array(F.collect_list("foundBy")).alias("names"))
+            .where(F.col("spellings") >= 2)
+            .select("miner", "spellings", F.col("blocks").cast("long"), "names"))

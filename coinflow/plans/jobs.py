@@ -332,6 +332,16 @@ def rate_hourly_volatility(spark: SparkSession, base: str) -> DataFrame:
     return reports.rate_hourly_volatility(inputs.rates(spark, base))
 
 
+def rate_glitches(spark: SparkSession, base: str) -> DataFrame:
+    """Rates ten times above or below the median of the surrounding hours."""
+    return reports.rate_glitches(inputs.rates(spark, base))
+
+
+def pool_name_variants(spark: SparkSession, base: str) -> DataFrame:
+    """Pool names that occur in several spellings (case, surrounding spaces)."""
+    return reports.pool_name_variants(blocks.block_dedup(inputs.blocks(spark, base)))
+
+
 def rate_outages(spark: SparkSession, base: str) -> DataFrame:
     return sequences.rate_outages(inputs.rates(spark, base))
 

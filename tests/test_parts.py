@@ -115,3 +115,35 @@ def test_top_transactions_euro(spark, base):
     for g, w in zip(got, ranked):
         assert g.transaction_hash == w["transaction_hash"]
         assert close(g.amount_euro, w["transaction_total_amount"] * rate[(w["partition_id"], w["seq"])])
+
+
+def test_rate_glitches(spark, base):
+    import math
+    rates, _ = brute.decoded(base, "rate")
+    by_hour = defaultdict(list)
+    for r in rates:
+        by_hour[int(r["arrival_ts"].timestamp() // 3600)].append(r["rate"])
+    want = {}
+    for r in rates:
+        h = int(r["arrival_ts"].timestamp() // 3600)
+        around = sorted(v for k in (h - 1, h, h + 1) for v in by_hour.get(k, []))
+        if len(around) < 3:
+            continue
+        median = around[math.ceil(0.5 * len(around)) - 1]
+        ratio = r["rate"] / median
+        if ratio >= 10 or ratio <= 0.1:
+            want[(r["partition_id"], r["seq"])] = {"median_rate": median, "ratio": ratio}
+    got = {(r.partition_id, r.seq): r.asDict() for r in jobs.rate_glitches(spark, base).collect()}
+    assert_rows_match(got, want, ("median_rate", "ratio"))
+
+
+def test_pool_name_variants(spark, base):
+    blocks, _ = brute.decoded(base, "block")
+    spell = defaultdict(lambda: defaultdict(int))
+    for b in brute.block_dedup(blocks):
+        if b["foundBy"] is not None:
+            spell[brute.normal(b["foundBy"])][b["foundBy"]] += 1
+    want = {k: (len(v), sum(v.values()), sorted(v)) for k, v in spell.items() if len(v) >= 2}
+    got = {r.miner: (r.spellings, r.blocks, r.names)
+           for r in jobs.pool_name_variants(spark, base).collect()}
+    assert got == want
