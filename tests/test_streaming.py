@@ -51,16 +51,25 @@ def sliced(tmp_path_factory, data_root):
 
 
 def _deliver(folder, slices, upto):
+    """Write the first ``upto`` slices of each feed.  The file source reads
+    files in modification-time order, so each slice gets a distinct time."""
     for feed, files in slices.items():
-        for name, table in files[:upto]:
+        for k, (name, table) in enumerate(files[:upto]):
             path = f"{folder}/live/{name}"
             if not os.path.exists(path):
                 os.makedirs(os.path.dirname(path), exist_ok=True)
                 pq.write_table(table, path)
+                stamp = 1_700_000_000 + 60 * k
+                os.utime(path, (stamp, stamp))
 
 
 def _same(a, b):
-    return a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+    extra, missing = a.exceptAll(b), b.exceptAll(a)
+    if extra.count() or missing.count():
+        extra.show(truncate=False)
+        missing.show(truncate=False)
+        return False
+    return True
 
 
 def test_stream_jobs_equal_batch_across_a_restart(spark, sliced, tmp_path):
