@@ -39,6 +39,7 @@ def test_transaction_euro_asof(spark, base):
 
 
 def test_asof_ties_count_the_rate_at_the_same_instant(spark):
+    """Made-up blocks and rates: a tie, a gap across windows and a repeat."""
     from coinflow.operators import blocks as ops
     t0 = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
     b = spark.createDataFrame(

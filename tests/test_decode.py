@@ -74,6 +74,7 @@ def test_rate_decoding_rules(spark):
 
 
 def test_copies_count_once(spark):
+    # Made-up records: one good and one bad message, each archived twice.
     import datetime as dt
     ts = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
     v = '{"rate":1.5,"timestamp":"t"}'

@@ -52,6 +52,7 @@ def test_every_action_is_sent_once_with_its_id(spark, data_root, tmp_path):
 
 
 def test_params_become_text_and_missing_params_take_the_default(spark):
+    # Made-up action rows with integer, missing and null parameters.
     df = spark.createDataFrame([("i", "t", "1", "{}", {1: None, 2: 5})],
                                "index string, type string, id string, document string, "
                                "params map<int,int>")
