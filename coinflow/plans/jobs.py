@@ -238,14 +238,24 @@ def index_actions(spark: SparkSession, base: str,
     return documents.index_actions(stats, valued, rates, params)
 
 
-def index_feeds(spark: SparkSession, base: str, actions_path: str | None = None,
+def index_feeds(spark: SparkSession, base: str | None, actions_path: str | None = None,
                 rejects_path: str | None = None, length: str = WINDOW,
-                params: dict[str, object] | None = None) -> DataFrame:
+                params: dict[str, object] | None = None,
+                feed_paths: dict[str, str] | None = None) -> DataFrame:
     """The whole batch job: write the index actions (stored by index, merged
-    by id) and the rejects table; return the actions table read back."""
+    by id) and the rejects table; return the actions table read back.
+
+    Feeds are read from ``base`` or from ``feed_paths`` (feed tag to table
+    location); ``length`` is the window length and ``params`` the default
+    request parameters of every action.
+    """
     actions_path = actions_path or fresh_folder(spark, "index-actions")
     rejects_path = rejects_path or fresh_folder(spark, "feed-rejects")
-    feeds = inputs.all_records(spark, base)
+    if feed_paths:
+        from coinflow.sources.feeds import read_feed
+        feeds = {f: read_feed(spark, feed_paths[f]) for f in FEEDS}
+    else:
+        feeds = inputs.all_records(spark, base)
     # The rejects and the actions are two writes over the same decoded
     # records; keep the narrow decoded rows rather than parse twice.
     classified = {f: decode.classified_records(df, f).persist(StorageLevel.MEMORY_AND_DISK)
