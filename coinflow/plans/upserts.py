@@ -17,9 +17,6 @@ from coinflow.plans import tables
 LATEST = "latest"
 MERGED = "merged_records"
 
-_LATEST_COLUMNS = ("transaction_hash", "transaction_total_amount", "transaction_timestamp",
-                   "nb_seen", "first_arrival_ts", "last_arrival_ts")
-
 
 def _per_hash(tx: DataFrame) -> DataFrame:
     last = F.struct("arrival_ts", "partition_id", "seq")

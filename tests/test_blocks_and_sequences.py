@@ -182,3 +182,15 @@ def test_daily_opening_rate(spark, base):
         assert got[day]["rates_in_day"] == n
         day += dt.timedelta(days=1)
     assert len(got) == (last - first).days + 1
+
+
+def test_asof_does_not_depend_on_bucket_length(spark, base):
+    from coinflow.operators.asof import asof_last_value
+    from coinflow.plans import inputs
+    tx = inputs.transactions(spark, base).select("partition_id", "seq", "arrival_ts")
+    rates = inputs.rates(spark, base)
+    results = [asof_last_value(tx, rates, "rate", "rate", bucket_seconds=b)
+               for b in (60, 300, 3600, 86400, 30 * 86400)]
+    for other in results[1:]:
+        assert results[0].exceptAll(other).count() == 0
+        assert other.exceptAll(results[0]).count() == 0
