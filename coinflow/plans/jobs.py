@@ -277,6 +277,27 @@ def index_feeds(spark: SparkSession, base: str | None, actions_path: str | None
     return written
 
 
+def search_index_sink(spark: SparkSession, base: str, endpoint: str | None = None,
+                      spool_path: str | None = None,
+                      params: dict[str, object] | None = None) -> DataFrame:
+    """Send every index action to the search service.
+
+    With ``endpoint``, bulk requests are posted from the executors to
+    ``<endpoint>/_bulk`` and the actions sent are returned.  Without it, the
+    same bulk requests are written as text files (``spool_path``, or a new
+    folder under the checkpoint folder) for a loader to post, and the
+    requests are returned as read back from those files.
+    """
+    from coinflow.sinks import search_index
+    actions = index_actions(spark, base, params)
+    if endpoint:
+        search_index.send_actions(actions, lambda: search_index.http_transport(endpoint))
+        return actions
+    folder = spool_path or fresh_folder(spark, "search-index-bulk")
+    search_index.spool_actions(actions, folder)
+    return search_index.read_spool(spark, folder)
+
+
 # ---------------------------------------------------------------- transactions
 
 

@@ -85,6 +85,51 @@ def send_actions(actions: DataFrame, make_transport: Callable[[], Transport],
     rows.foreachPartition(send_partition)
 
 
+def bulk_lines(actions: DataFrame, default_params: dict | None = None) -> DataFrame:
+    """Each action as its two bulk-request lines (action metadata, then the
+    document), in one ``value`` column, built with Spark expressions."""
+    from pyspark.sql import functions as F
+    params = action_params(actions, default_params)
+    meta = F.to_json(F.struct(F.map_concat(
+        F.create_map(F.lit("_index"), F.col("index"), F.lit("_type"), F.col("type"),
+                     F.lit("_id"), F.col("id")),
+        params).alias("index")))
+    return actions.select(F.concat_ws("\n", meta, F.col("document")).alias("value"))
+
+
+def spool_actions(actions: DataFrame, folder: str, default_params: dict | None = None,
+                  max_actions_per_file: int = 50_000) -> str:
+    """Write the bulk requests for every action as text files under ``folder``,
+    for a loader to post to the service's bulk endpoint.  Each file holds
+    whole requests (an action line and its document line) and at most
+    ``max_actions_per_file`` actions."""
+    (bulk_lines(actions, default_params).write.mode("errorifexists")
+     .option("maxRecordsPerFile", max_actions_per_file).text(folder))
+    return folder
+
+
+def read_spool(spark, folder: str) -> DataFrame:
+    """The spooled bulk requests as ``index, type, id, document, params`` rows.
+
+    Each file is read whole (files are capped in size when written) and its
+    lines are paired by position: action line, then document line.
+    """
+    from pyspark.sql import functions as F
+    files = spark.read.text(folder, wholetext=True).where(F.length("value") > 0)
+    lines = F.split(F.regexp_replace("value", "\n$", ""), "\n")
+    pairs = F.transform(
+        F.sequence(F.lit(0), (F.size(lines) / 2).cast("int") - 1),
+        lambda i: F.struct(lines[i * 2].alias("meta"), lines[i * 2 + 1].alias("document")))
+    rows = files.select(F.explode(pairs).alias("p")).select(
+        F.from_json("p.meta", "struct<index: map<string,string>>").getField("index").alias("m"),
+        F.col("p.document").alias("document"))
+    reserved = F.array(F.lit("_index"), F.lit("_type"), F.lit("_id"))
+    return rows.select(
+        F.col("m")["_index"].alias("index"), F.col("m")["_type"].alias("type"),
+        F.col("m")["_id"].alias("id"), "document",
+        F.map_filter("m", lambda k, v: ~F.array_contains(reserved, k)).alias("params"))
+
+
 def stream_to_search_index(actions: DataFrame, make_transport: Callable[[], Transport],
                            checkpoint: str, default_params: dict | None = None):
     """Start a streaming query sending each micro-batch of actions."""

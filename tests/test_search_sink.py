@@ -64,3 +64,15 @@ def test_params_become_text_and_missing_params_take_the_default(spark):
     nulls = spark.createDataFrame([("i", None)], "index string, params map<string,string>")
     p = nulls.select(search_index.action_params(nulls, {"x": "y"}).alias("p")).first().p
     assert p == {"x": "y"}
+
+
+def test_spooled_bulk_requests_read_back_as_the_actions(spark, data_root, tmp_path):
+    base = f"{data_root}/sf0.001"
+    got = jobs.search_index_sink(spark, base, spool_path=str(tmp_path / "bulk"))
+    want = jobs.index_actions(spark, base)
+    cols = ["index", "type", "id", "document"]
+    assert got.select(*cols).exceptAll(want.select(*cols)).count() == 0
+    assert want.select(*cols).exceptAll(got.select(*cols)).count() == 0
+    assert got.where("size(params) > 0").count() == 0
+    lines = spark.read.text(str(tmp_path / "bulk")).count()
+    assert lines == 2 * want.count()
