@@ -105,16 +105,26 @@ def transaction_stats_stream(spark: SparkSession, tx_path: str, rate_path: str,
                            checkpoint, f"{out}/stream")
     if flush:
         emitted = spark.read.schema(rows.schema).parquet(f"{out}/stream")
-        progress = query.lastProgress or {}
-        mark = (progress.get("eventTime") or {}).get("watermark", "1970-01-01T00:00:00.000Z")
         batch_tx = decode.decode(read_feed(spark, tx_path), TRANSACTION)
         batch_rates = decode.decode(read_feed(spark, rate_path), RATE)
         rest = flush_open_windows(batch_tx, batch_rates, emitted,
-                                  mark.replace("Z", "+00:00"), length)
+                                  _final_watermark(query, emitted), length)
         shape(rest).write.mode("overwrite").parquet(f"{out}/flush")
     return read_window_stats(spark, out, rows.schema)
 
 
+def _final_watermark(query, emitted: DataFrame):
+    """The watermark the run ended with; when the run processed nothing new,
+    the start of the latest window already emitted (every window before it
+    is closed)."""
+    for progress in reversed(query.recentProgress or []):
+        mark = (progress.get("eventTime") or {}).get("watermark")
+        if mark:
+            return mark.replace("Z", "+00:00")
+    latest = emitted.agg(F.max("window_start")).first()[0]
+    return latest if latest is not None else "1970-01-01T00:00:00+00:00"
+
+
 def read_window_stats(spark: SparkSession, out: str, schema) -> DataFrame:
     """Streamed windows plus flushed ones; a window the stream emitted wins."""
     streamed = spark.read.schema(schema).parquet(f"{out}/stream")
