@@ -90,10 +90,11 @@ def test_stream_jobs_equal_batch_across_a_restart(spark, sliced, tmp_path):
         first = live.first_seen_transactions_stream(spark, feeds["transaction"], f"{out}/first",
                                                     f"{out}/ck/first", max_files_per_trigger=1)
     assert _same(stats, jobs.transaction_stats(spark, base))
+    before = sorted(stats.collect())
     idle = live.transaction_stats_stream(
         spark, feeds["transaction"], feeds["rate"], f"{out}/stats", f"{out}/ck/stats",
         max_files_per_trigger=1)
-    assert _same(idle, stats)
+    assert sorted(idle.collect()) == before
     assert _same(valued, jobs.block_stats(spark, base))
     assert _same(rejects, jobs.feed_rejects(spark, base))
     src = (jobs.source_transactions(spark, base).count() + jobs.source_rates(spark, base).count()
