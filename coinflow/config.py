@@ -34,13 +34,6 @@ def build_session(master: str = "local[*]", app_name: str = "coinflow",
     return builder.getOrCreate()
 
 
-def ensure_utc(spark: SparkSession) -> None:
-    """Hour and day buckets are UTC; pin the session zone so that
-    ``date_trunc`` and ``to_date`` agree with the epoch-based windows."""
-    if spark.conf.get("spark.sql.session.timeZone") != "UTC":
-        spark.conf.set("spark.sql.session.timeZone", "UTC")
-
-
 def work_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and stored tables.
 

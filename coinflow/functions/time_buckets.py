@@ -1,4 +1,4 @@
-"""Time buckets on epoch microseconds, independent of the session time zone."""
+"""Time buckets on epoch time, independent of the session time zone."""
 
 from __future__ import annotations
 
@@ -25,8 +25,20 @@ def utc_hour(ts: Column) -> Column:
 
 
 def utc_day(ts: Column) -> Column:
-    """UTC calendar date of ``ts``."""
-    return F.to_date(floor_ts(ts, 86400))
+    """UTC calendar date of ``ts``, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / F.lit(86400)).cast("int"))
+
+
+def utc_weekday(ts: Column) -> Column:
+    """ISO weekday of ``ts`` in UTC: 1 for Monday to 7 for Sunday.  The epoch
+    day, 1970-01-01, was a Thursday."""
+    days = F.floor(F.unix_seconds(ts) / F.lit(86400))
+    return (F.pmod(days + F.lit(3), F.lit(7)) + F.lit(1)).cast("int")
+
+
+def utc_hour_of_day(ts: Column) -> Column:
+    """Hour of the UTC day of ``ts``, 0 to 23."""
+    return F.floor(F.pmod(F.unix_seconds(ts), F.lit(86400)) / F.lit(3600)).cast("int")
 
 
 def seconds_between(later: Column, earlier: Column) -> Column:

@@ -14,7 +14,15 @@ from pyspark.sql import functions as F
 from coinflow.config import WINDOW
 from coinflow.functions.payload_time import parse_payload_ts
 from coinflow.functions.text import normal_name
-from coinflow.functions.time_buckets import record_order, seconds_between, utc_day, utc_hour
+from coinflow.functions.time_buckets import (
+    floor_ts,
+    record_order,
+    seconds_between,
+    utc_day,
+    utc_hour,
+    utc_hour_of_day,
+    utc_weekday,
+)
 
 # Relative standard deviation of the distinct-count sketch: 0.5% keeps
 # small hours exact within one and large hours well inside 5%.
@@ -26,7 +34,7 @@ PERCENTILE_ACCURACY = 10000
 def transaction_stats_rollup(stats: DataFrame) -> DataFrame:
     """Window statistics rolled up to UTC hours, days and the whole span."""
     hour = utc_hour(F.col("window_start"))
-    day = F.date_trunc("day", F.col("window_start"))
+    day = floor_ts(F.col("window_start"), 86400)
     rolled = (stats.select(day.alias("_day"), hour.alias("_hour"), "*")
               .rollup("_day", "_hour")
               .agg(F.grouping_id().alias("_g"),
@@ -170,8 +178,8 @@ def payload_lag_quantiles(parsed: DataFrame) -> DataFrame:
 
 def weekday_hour_cube(tx: DataFrame) -> DataFrame:
     """Records and amounts by weekday (1 = Monday) and hour, with all subtotals."""
-    return (tx.select((F.weekday("arrival_ts") + 1).cast("int").alias("weekday"),
-                      F.hour("arrival_ts").cast("int").alias("hour_of_day"),
+    return (tx.select(utc_weekday(F.col("arrival_ts")).alias("weekday"),
+                      utc_hour_of_day(F.col("arrival_ts")).alias("hour_of_day"),
                       "transaction_total_amount")
             .cube("weekday", "hour_of_day")
             .agg(F.count(F.lit(1)).alias("records"),

@@ -4,14 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from coinflow.config import ensure_utc
 from coinflow.operators import decode
 from coinflow.schemas import BLOCK, RATE, TRANSACTION
 from coinflow.sources.feeds import feed_path, read_feed
 
 
 def records(spark: SparkSession, base: str, feed: str) -> DataFrame:
-    ensure_utc(spark)
     return read_feed(spark, feed_path(base, feed))
 
 

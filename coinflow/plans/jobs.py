@@ -21,9 +21,10 @@ from coinflow.schemas import BLOCK, FEEDS, RATE, TRANSACTION
 
 
 def _source(spark: SparkSession, base: str, feed: str) -> DataFrame:
-    recs = inputs.records(spark, base, feed)
-    return recs.dropDuplicates(["partition_id", "seq"]).select(
-        "partition_id", "seq", "arrival_ts", "value")
+    # Copies are equal in every column, so a distinct over the envelope keeps
+    # one row per record with a hash aggregation.
+    return inputs.records(spark, base, feed).select(
+        "partition_id", "seq", "arrival_ts", "value").distinct()
 
 
 def source_transactions(spark: SparkSession, base: str) -> DataFrame:

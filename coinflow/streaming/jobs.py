@@ -11,14 +11,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from coinflow.config import ensure_utc, fresh_folder
+from coinflow.config import fresh_folder
 from coinflow.schemas import BLOCK, FEEDS, RATE, TRANSACTION
 from coinflow.sources.feeds import feed_path
 from coinflow.streaming import live
 
 
 def _folder(spark: SparkSession, name: str, out: str | None) -> str:
-    ensure_utc(spark)
     return out or fresh_folder(spark, name)
 
 
