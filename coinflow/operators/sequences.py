@@ -98,16 +98,28 @@ def rate_outages(rates: DataFrame, silence_seconds: int = 900) -> DataFrame:
                     seconds_between(F.col("_next"), F.col("_last")).alias("silent_seconds")))
 
 
-def activity_sessions(tx: DataFrame, gap_seconds: int = 600) -> DataFrame:
-    """Sessions of transaction traffic separated by at least ``gap_seconds``.
+def bucket_hash_summary(tx: DataFrame, gap_seconds: int = 600) -> DataFrame:
+    """Per ``gap_seconds`` bucket and hash (null hashes as one group): first
+    and last arrival and record count.  A partial aggregation; the live job
+    keeps the same table with a streaming aggregation."""
+    return (tx.groupBy(bucket_id(F.col("arrival_ts"), gap_seconds).alias("_b"),
+                       "transaction_hash")
+            .agg(F.min("arrival_ts").alias("_first"), F.max("arrival_ts").alias("_last"),
+                 F.count(F.lit(1)).alias("_n")))
+
+
+def sessions_from_summary(summary: DataFrame, gap_seconds: int = 600) -> DataFrame:
+    """Sessions from ``bucket_hash_summary`` rows.
 
     All records of one ``gap_seconds`` bucket are less than the gap apart, so
     they share a session; sessions are runs of buckets where each starts
-    less than the gap after the previous one ends.  Bucket summaries give
-    the sessions; distinct hashes are then counted per session with a
-    two-step aggregation over the records.
+    less than the gap after the previous one ends.  Only the one-row-per-
+    bucket table is ordered; distinct hashes are counted per session with a
+    two-step aggregation.
     """
-    spans = _bucket_spans(tx, gap_seconds)
+    spans = summary.groupBy("_b").agg(F.min("_first").alias("_first"),
+                                      F.max("_last").alias("_last"),
+                                      F.sum("_n").alias("_n"))
     order = Window.orderBy("_b")
     starts = spans.withColumn(
         "_new", F.when(F.lag("_last").over(order).isNull()
@@ -120,16 +132,20 @@ def activity_sessions(tx: DataFrame, gap_seconds: int = 600) -> DataFrame:
         F.timestamp_micros(F.unix_micros(F.max("_last")) + F.lit(gap_seconds * 1_000_000))
         .alias("session_end"),
         F.sum("_n").alias("records"))
-    tagged = (tx.where(F.col("transaction_hash").isNotNull())
-              .withColumn("_b", bucket_id(F.col("arrival_ts"), gap_seconds))
-              .join(ids.select("_b", "_session"), "_b"))
-    hashes = (tagged.groupBy("_session", "transaction_hash").agg(F.lit(1).alias("_one"))
+    hashes = (summary.where(F.col("transaction_hash").isNotNull())
+              .join(ids.select("_b", "_session"), "_b")
+              .groupBy("_session", "transaction_hash").agg(F.lit(1).alias("_one"))
               .groupBy("_session").agg(F.count(F.lit(1)).alias("distinct_hashes")))
     return (sessions.join(hashes, "_session", "left")
             .select("session_start", "session_end", F.col("records").cast("long"),
                     F.coalesce("distinct_hashes", F.lit(0)).cast("long").alias("distinct_hashes")))
 
 
+def activity_sessions(tx: DataFrame, gap_seconds: int = 600) -> DataFrame:
+    """Sessions of transaction traffic separated by at least ``gap_seconds``."""
+    return sessions_from_summary(bucket_hash_summary(tx, gap_seconds), gap_seconds)
+
+
 def _distinct_offsets(records: DataFrame) -> DataFrame:
     return records.select("partition_id", "seq", "arrival_ts").distinct()
 

@@ -65,3 +65,11 @@ def index_feeds_stream(spark: SparkSession, base: str, out: str | None = None,
     from coinflow.streaming import index_stream
     out = _folder(spark, "index-feeds-stream", out)
     return index_stream.run(spark, {f: feed_path(base, f) for f in FEEDS}, out, delay)
+
+
+def transaction_activity_sessions_stream(spark: SparkSession, base: str,
+                                         out: str | None = None) -> DataFrame:
+    """Live activity sessions, equal in the end to the batch sessions."""
+    out = _folder(spark, "activity-sessions-stream", out)
+    return live.activity_sessions_stream(spark, feed_path(base, TRANSACTION), f"{out}/table",
+                                         f"{out}/checkpoint")

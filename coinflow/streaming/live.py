@@ -289,3 +289,43 @@ def first_seen_transactions_stream(spark: SparkSession, tx_path: str, out: str,
     first = first_seen_stream(parsed_stream(spark, tx_path, TRANSACTION, max_files_per_trigger))
     run_until_idle(first.writeStream.format("parquet").outputMode("append"), checkpoint, out)
     return spark.read.schema(first.schema).parquet(out)
+
+
+# ------------------------------------------------------------ activity sessions
+
+_SUMMARY = ("_b long, transaction_hash string, _first timestamp, _last timestamp, _n long")
+
+
+def activity_sessions_stream(spark: SparkSession, tx_path: str, out: str, checkpoint: str,
+                             delay: str = DEFAULT_DELAY, gap_seconds: int = 600,
+                             max_files_per_trigger: int | None = None) -> DataFrame:
+    """Live activity sessions: the stream keeps the per-(bucket, hash) summary
+    that the batch job builds, appending each bucket once the watermark
+    passes it; buckets still open at the end are computed from the feed.
+    Sessions are then read off the summary table."""
+    from coinflow.functions.time_buckets import bucket_id
+    from coinflow.operators import sequences
+    tx = accepted_stream(spark, tx_path, TRANSACTION, delay, max_files_per_trigger)
+    window = F.window("arrival_ts", f"{gap_seconds} seconds")
+    summary = (tx.groupBy(window.alias("w"), "transaction_hash")
+               .agg(F.min("arrival_ts").alias("_first"), F.max("arrival_ts").alias("_last"),
+                    F.count(F.lit(1)).alias("_n"))
+               .select(bucket_id(F.col("w.start"), gap_seconds).alias("_b"), "transaction_hash",
+                       "_first", "_last", "_n"))
+    query = run_until_idle(summary.writeStream.format("parquet").outputMode("append"),
+                           checkpoint, f"{out}/stream")
+    emitted = spark.read.schema(_SUMMARY).parquet(f"{out}/stream")
+    mark = None
+    for progress in reversed(query.recentProgress or []):
+        mark = (progress.get("eventTime") or {}).get("watermark")
+        if mark:
+            break
+    lo = (F.lit(mark.replace("Z", "+00:00")).cast("timestamp") if mark
+          else F.lit("1970-01-01T00:00:00+00:00").cast("timestamp"))
+    recent = decode.decode(read_feed(spark, tx_path), TRANSACTION).where(
+        F.col("arrival_ts") >= lo - F.expr(f"INTERVAL {gap_seconds} SECONDS"))
+    rest = sequences.bucket_hash_summary(recent, gap_seconds).join(
+        emitted.select("_b").distinct(), "_b", "left_anti")
+    rest.write.mode("overwrite").parquet(f"{out}/flush")
+    table = emitted.unionByName(spark.read.schema(_SUMMARY).parquet(f"{out}/flush"))
+    return sequences.sessions_from_summary(table, gap_seconds)

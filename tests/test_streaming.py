@@ -89,6 +89,8 @@ def test_stream_jobs_equal_batch_across_a_restart(spark, sliced, tmp_path):
                                           max_files_per_trigger=1)
         first = live.first_seen_transactions_stream(spark, feeds["transaction"], f"{out}/first",
                                                     f"{out}/ck/first", max_files_per_trigger=1)
+        sessions = live.activity_sessions_stream(spark, feeds["transaction"], f"{out}/sessions",
+                                                 f"{out}/ck/sessions", max_files_per_trigger=1)
     assert _same(stats, jobs.transaction_stats(spark, base))
     before = sorted(stats.collect())
     idle = live.transaction_stats_stream(
@@ -96,6 +98,7 @@ def test_stream_jobs_equal_batch_across_a_restart(spark, sliced, tmp_path):
         max_files_per_trigger=1)
     assert sorted(idle.collect()) == before
     assert _same(valued, jobs.block_stats(spark, base))
+    assert _same(sessions, jobs.transaction_activity_sessions(spark, base))
     assert _same(rejects, jobs.feed_rejects(spark, base))
     src = (jobs.source_transactions(spark, base).count() + jobs.source_rates(spark, base).count()
            + jobs.source_blocks(spark, base).count())
