@@ -12,15 +12,20 @@ WINDOW = "5 minutes"
 WINDOW_SECONDS = 300
 
 
-def build_session(master: str = "local[*]", app_name: str = "coinflow",
+def build_session(master: str | None = None, app_name: str = "coinflow",
                   shuffle_partitions: int = 8, **extra: str) -> SparkSession:
-    """A session with the settings every job assumes: UTC and AQE.
+    """A session with the settings the jobs are tuned for: adaptive execution
+    and a UTC session zone (for displaying times; results do not depend on it).
 
-    On a cluster, pass the cluster master and size ``shuffle_partitions`` so
-    that one shuffle partition holds roughly 128-256 MB.
+    ``master`` is for local runs (``local[*]``); leave it out under
+    spark-submit.  On a cluster, size ``shuffle_partitions`` so that one
+    shuffle partition holds roughly 128-256 MB.
     """
+    builder = SparkSession.builder
+    if master:
+        builder = builder.master(master)
     builder = (
-        SparkSession.builder.master(master).appName(app_name)
+        builder.appName(app_name)
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")

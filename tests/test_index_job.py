@@ -21,3 +21,17 @@ def test_rerun_and_overlap_leave_one_row_per_id(spark, data_root, tmp_path):
                 .select("index").distinct().collect()}
     assert by_index == {"transactions", "blocks", "rates"}
     assert again.where(F.col("params").isNull()).count() == 0
+
+
+def test_command_line_entry_point(spark, data_root, tmp_path, capsys):
+    from coinflow.__main__ import main
+    base = f"{data_root}/sf0.001"
+    args = ["index-feeds", "--tx", f"{base}/tx_feed.parquet", "--rates",
+            f"{base}/rate_feed.parquet", "--blocks", f"{base}/block_feed.parquet",
+            "--actions", str(tmp_path / "a"), "--rejects", str(tmp_path / "r"),
+            "--window", "5 minutes", "--shuffle-partitions", "4"]
+    assert main(args) == 0
+    assert '"actions": ' in capsys.readouterr().out
+    assert main(args) == 0
+    stored = spark.read.parquet(str(tmp_path / "a" / "v=00000002" / "data"))
+    assert stored.count() == stored.select("id").distinct().count()
