@@ -158,3 +158,17 @@ def test_late_record_is_dropped_and_end_of_input_is_flushed(spark, tmp_path):
     assert got["00:00"].nb_transaction == 1 and got["00:00"].transaction_total_amount == 1.0
     assert got["00:00"].transaction_total_amount_euro == 10.0
     assert got["00:20"].nb_transaction == 2 and got["00:20"].transaction_total_amount_euro == 60.0
+
+
+def test_block_valuation_does_not_depend_on_shard_count(spark, sliced, tmp_path):
+    base, folder, slices = sliced
+    _deliver(folder, slices, PARTS)
+    feeds = {f: f"{folder}/live/{f}" for f in slices}
+    results = []
+    for shards in (1, 5):
+        out = str(tmp_path / f"s{shards}")
+        results.append(live.block_stats_stream(spark, feeds["block"], feeds["rate"], f"{out}/t",
+                                               f"{out}/ck", shards=shards,
+                                               max_files_per_trigger=1))
+    assert _same(results[0], results[1])
+    assert _same(results[1], jobs.block_stats(spark, base))
