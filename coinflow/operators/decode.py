@@ -112,10 +112,12 @@ def parse_records(records: DataFrame, feed: str) -> DataFrame:
 
 def classified_records(records: DataFrame, feed: str) -> DataFrame:
     """Every distinct record of ``feed``, decoded: envelope, typed fields,
-    ``code`` (0 when accepted) and ``value`` for rejected records."""
+    ``code`` (0 when accepted), ``value`` for rejected records and ``rows``,
+    the number of table rows (archive copies) the record had."""
     parsed = parse_records(records, feed)
     keys = [c for c in parsed.columns if c != "code"]
-    return parsed.groupBy(*keys).agg(F.max("code").alias("code"))
+    return parsed.groupBy(*keys).agg(F.max("code").alias("code"),
+                                     F.count(F.lit(1)).alias("rows"))
 
 
 def accepted(classified: DataFrame, feed: str) -> DataFrame:

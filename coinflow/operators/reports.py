@@ -238,22 +238,23 @@ def reject_counts_hourly(classified: DataFrame, feed: str) -> DataFrame:
                     (F.col("_n") / F.col("records")).alias("share")))
 
 
-def feed_health_hourly(raw: DataFrame, classified: DataFrame, late: DataFrame,
-                       feed: str) -> DataFrame:
-    """Per hour: table rows, distinct records, copies, accepted, rejected, late."""
+def feed_health_hourly(classified: DataFrame, late: DataFrame, feed: str) -> DataFrame:
+    """Per hour: table rows, distinct records, copies, accepted, rejected, late.
+
+    Everything comes from one decoding pass: ``classified_records`` keeps
+    the row count of each record, and ``late`` is computed from it too.
+    """
     hour = utc_hour(F.col("arrival_ts"))
-    rows = raw.groupBy(hour.alias("hour")).agg(F.count(F.lit(1)).alias("rows"))
     recs = classified.groupBy(hour.alias("hour")).agg(
+        F.sum("rows").alias("rows"),
         F.count(F.lit(1)).alias("records"),
         F.count(F.when(F.col("code") == 0, 1)).alias("accepted"),
         F.count(F.when(F.col("code") != 0, 1)).alias("rejected"))
     lates = late.groupBy(hour.alias("hour")).agg(F.count(F.lit(1)).alias("late"))
-    return (rows.join(recs, "hour", "left").join(lates, "hour", "left")
-            .select(F.lit(feed).alias("feed"), "hour", "rows",
-                    F.coalesce("records", F.lit(0)).alias("records"),
-                    (F.col("rows") - F.coalesce("records", F.lit(0))).alias("copies"),
-                    F.coalesce("accepted", F.lit(0)).alias("accepted"),
-                    F.coalesce("rejected", F.lit(0)).alias("rejected"),
+    return (recs.join(lates, "hour", "left")
+            .select(F.lit(feed).alias("feed"), "hour", F.col("rows").cast("long"), "records",
+                    (F.col("rows") - F.col("records")).cast("long").alias("copies"),
+                    "accepted", "rejected",
                     F.coalesce("late", F.lit(0)).alias("late")))
 
 

@@ -406,9 +406,9 @@ def reject_counts_hourly(spark: SparkSession, base: str) -> DataFrame:
 def feed_health_hourly(spark: SparkSession, base: str) -> DataFrame:
     parts = []
     for f in FEEDS:
-        raw = inputs.records(spark, base, f)
+        classified = decode.classified_records(inputs.records(spark, base, f), f)
         parts.append(reports.feed_health_hourly(
-            raw, decode.classified_records(raw, f), sequences.late_arrivals(raw, f), f))
+            classified, sequences.late_arrivals(classified, f), f))
     return _union_all(parts)
 
 
