@@ -12,7 +12,7 @@ reduced to narrow typed columns plus a numeric reject code.  Archive copies
 a hash aggregation on those narrow columns; the raw message travels through
 that shuffle only for rejected records.  Accepted and rejected rows are
 split *after* the aggregation: a filter placed before it would be rewritten
-by the optimizer into one JSON parse per reference to the parsed columns.
+by the optimizer into one JSON parse for every use of the parsed columns.
 """
 
 from __future__ import annotations
