@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..config import fresh_folder
-from . import (decontamination, language_id, near_dedup, packing, quality, token_counts,
-               token_store, toxicity, url_rules)
+from . import (decontamination, language_id, near_dedup, packing, quality, substring_dedup,
+               token_counts, token_store, toxicity, url_rules)
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -84,3 +84,8 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     found = decontamination.find_contamination(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
     return found.select("doc_id", "n_words", F.size("hit").cast("long").alias("n_hit"), F.size("items").cast("long").alias("n_items"),
                         F.sha2(F.concat_ws(",", "items"), 256).alias("items_sha256"), (F.size("hit") > 0).alias("contaminated"))
+
+
+def shared_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Passages of every document that an earlier document has too."""
+    return substring_dedup.repeated_passages(table(spark, folder, "documents"))

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .text_arrays import ALPHANUMERIC, Chunk, chunks, hash_spans, mix, split_words
@@ -106,6 +106,17 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample: int = 12_000, id_co
     return train([(np.frombuffer(buckets, np.int32), label) for _, label, buckets in rows])
 
 
+def toxicity_score(text: Column, model: ToxicityModel) -> Column:
+    """The model's score of each whole text, 0 to 1; a null text has no words."""
+    shared = SparkSession.active().sparkContext.broadcast(model)
+
+    @F.arrow_udf("double")
+    def score(texts: pa.Array) -> pa.Array:
+        return pa.array(shared.value.score(texts), pa.float64())
+
+    return score(text)
+
+
 def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.7, id_col: str = "doc_id",
                    text_col: str = "text") -> DataFrame:
     """Score every whole text: the id, ``score`` (0 to 1) and ``predicted`` (1 from ``threshold`` on, else 0).
@@ -113,13 +124,5 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.7
     A row for each input row.  Null and empty texts get the score of a text
     without words.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = shared.value.score(batch.column(1))
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found), pa.array((found >= threshold).astype(np.int32))],
-                                             [id_col, "score", "predicted"])
-
-    kind = docs.select(id_col).schema[0].dataType.simpleString()
-    return docs.select(id_col, text_col).mapInArrow(score, f"`{id_col}` {kind}, score double, predicted int")
+    return docs.select(id_col, toxicity_score(F.col(text_col), model).alias("score")).withColumn(
+        "predicted", (F.col("score") >= threshold).cast("int"))
