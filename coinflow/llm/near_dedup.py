@@ -26,7 +26,7 @@ from .components import connected_components, stored
 from .text_arrays import NOT_SPACE, chunks, hash_spans, mix, ngram_hashes, ranges, split_words
 
 HASHES, WIDTH = 12, 2
-BLOCK_SHINGLES = 50_000
+BLOCK_SHINGLES = 100_000
 
 
 def shingle_sets(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
@@ -203,7 +203,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 75, hashes:
     links = stored(_confirmed(best, docs, words, percent), "links")
     found = stored(connected_components(links), "components")
     homes = connected_components(best).toDF("id", "home")
-    more = _links_across(tables, found, homes, classes, docs, words, percent)
+    more = stored(_links_across(tables, found, homes, classes, docs, words, percent), "links")
     found = connected_components(links.unionByName(more)).withColumnRenamed("node", "id")
 
     groups = classes.select("key_1", "key_2", "id").join(found, "id", "left").select(
