@@ -30,6 +30,12 @@ def _fs(spark: SparkSession, path):
     return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is there; other faults of the store raise."""
+    p = _path(spark, path)
+    return bool(_fs(spark, p).exists(p))
+
+
 def committed_versions(spark: SparkSession, root: str) -> list[int]:
     """Version numbers under ``root`` that committed, ascending."""
     p = _path(spark, root)

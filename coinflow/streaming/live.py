@@ -24,6 +24,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from coinflow.config import WINDOW
 from coinflow.operators import decode, windows
+from coinflow.plans.tables import path_exists
 from coinflow.schemas import BLOCK, RATE, TRANSACTION
 from coinflow.sources.feeds import read_feed, stream_feed
 
@@ -128,31 +129,37 @@ def _final_watermark(query, emitted: DataFrame):
 def read_window_stats(spark: SparkSession, out: str, schema) -> DataFrame:
     """Streamed windows plus flushed ones; a window the stream emitted wins."""
     streamed = spark.read.schema(schema).parquet(f"{out}/stream")
-    try:
-        flushed = spark.read.schema(schema).parquet(f"{out}/flush")
-    except Exception:
+    if not path_exists(spark, f"{out}/flush"):
         return streamed
+    flushed = spark.read.schema(schema).parquet(f"{out}/flush")
     return streamed.unionByName(flushed.join(streamed.select("window_start"), "window_start",
                                              "left_anti"))
 
 
 # ------------------------------------------------------------ block valuation
 
-_BLOCK_STATE = "rate double"
+_BLOCK_STATE = "times array<long>, rates array<double>"
+_HOUR = 3_600_000_000
 _BLOCK_OUT = ("partition_id int, seq long, foundBy string, block_reward double, "
               "block_reward_euro double, block_timestamp string")
 
 
 def _value_blocks(key, chunks: Iterator[pd.DataFrame], state: GroupState):
-    """One shard's rows of a micro-batch, in order, with the held rate."""
+    """One shard's blocks, each at the last known rate that arrived no later than it.
+
+    The state holds the last rate of every hour with its arrival time in
+    microseconds, so a block that is read late still finds an earlier rate.
+    """
     rows = pd.concat(list(chunks), ignore_index=True)
-    rate = state.get[0] if state.exists else 0.0
-    rows = rows.sort_values(["arrival_ts", "kind", "partition_id", "seq"], kind="stable")
-    held = rows["rate"].where(rows["kind"] == 0).ffill().fillna(rate)
-    if (rows["kind"] == 0).any():
-        state.update((float(held.iloc[-1]),))
-    elif not state.exists:
-        state.update((rate,))
+    rows["time"] = rows["arrival_ts"].astype("datetime64[us]").astype("int64")
+    times, rates = state.get if state.exists else ([], [])
+    known = pd.DataFrame({"time": pd.Series(times, dtype="int64"), "rate": pd.Series(rates, dtype="float64"),
+                          "kind": 0, "partition_id": -1, "seq": -1})
+    rows = pd.concat([known, rows], ignore_index=True)
+    rows = rows.sort_values(["time", "kind", "partition_id", "seq"], kind="stable")
+    held = rows["rate"].where(rows["kind"] == 0).ffill().fillna(0.0)
+    hourly = rows[rows["kind"] == 0].groupby(rows["time"] // _HOUR).last()
+    state.update((hourly["time"].tolist(), hourly["rate"].tolist()))
     blocks = rows[rows["kind"] == 1]
     out = pd.DataFrame({
         "partition_id": blocks["partition_id"].astype("int32"),
@@ -209,11 +216,9 @@ def _batch_rejects(spark: SparkSession, feed: str, table: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         rows = decode.rejected(decode.classified_records(batch, feed), feed)
         path = f"{table}/feed={feed}"
-        try:
-            stored = spark.read.parquet(path).select("partition_id", "seq")
+        if path_exists(spark, path):
+            stored = spark.read.schema("partition_id int, seq long").parquet(path)
             rows = rows.join(stored, ["partition_id", "seq"], "left_anti")
-        except Exception:
-            pass
         rows.drop("feed").write.mode("append").parquet(path)
     return write
 

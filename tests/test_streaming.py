@@ -172,3 +172,22 @@ def test_block_valuation_does_not_depend_on_shard_count(spark, sliced, tmp_path)
                                                max_files_per_trigger=1))
     assert _same(results[0], results[1])
     assert _same(results[1], jobs.block_stats(spark, base))
+
+
+def test_late_block_never_takes_a_later_rate(spark, tmp_path):
+    """Made-up records: two rates, then across a restart a block from between them."""
+    schema = "partition_id int, seq long, arrival_ts timestamp, msg_key string, value string"
+
+    def deliver(feed, rows):
+        rows = [(0, seq, dt.datetime(2026, 3, 1, hour), None, value) for seq, hour, value in rows]
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(f"{tmp_path}/{feed}")
+
+    def block(seq, hour):
+        return seq, hour, '{"block_reward": 2.0, "block_found_by": "a", "block_timestamp": "t"}'
+
+    deliver("rate", [(0, 10, '{"rate": 100.0, "timestamp": "t"}'), (1, 12, '{"rate": 300.0, "timestamp": "t"}')])
+    deliver("block", [block(0, 13)])
+    run = lambda: live.block_stats_stream(spark, f"{tmp_path}/block", f"{tmp_path}/rate", f"{tmp_path}/out", f"{tmp_path}/ck")
+    run()
+    deliver("block", [block(1, 11), block(2, 9)])
+    assert {r.seq: r.block_reward_euro for r in run().collect()} == {0: 600.0, 1: 200.0, 2: 0.0}
