@@ -5,6 +5,7 @@
         --actions /out/actions --rejects /out/rejects --window "5 minutes"
 
     python -m coinflow index-feeds-live --feeds /feeds --out /out/live
+    python -m coinflow index-feeds-live --servers broker:9092 --every "1 minute" --out /out/live
 
 Run it with ``python -m coinflow`` where ``pyspark`` can start a session, or
 give this file to ``spark-submit``; ``--master`` is only for local runs.
@@ -34,8 +35,12 @@ def _parser() -> argparse.ArgumentParser:
     batch.add_argument("--params", default="{}", help="default request parameters, as JSON")
 
     live = sub.add_parser("index-feeds-live", help="the same job on feed streams")
-    live.add_argument("--feeds", required=True,
-                      help="folder holding tx_feed, rate_feed and block_feed folders or files")
+    source = live.add_mutually_exclusive_group(required=True)
+    source.add_argument("--feeds", help="folder holding the tables tx_feed, rate_feed and block_feed")
+    source.add_argument("--servers", help="addresses of the broker that has the three topics")
+    live.add_argument("--topics", nargs=3, metavar=("TX", "RATES", "BLOCKS"), default=["tx_feed", "rate_feed", "block_feed"],
+                      help="names of the topics")
+    live.add_argument("--every", help='run until stopped, with a batch at this interval, such as "1 minute"')
     live.add_argument("--out", required=True, help="folder for outputs and checkpoints")
     live.add_argument("--delay", default="10 minutes", help="lateness delay")
 
@@ -55,8 +60,12 @@ def main(argv: list[str] | None = None) -> int:
             feed_paths={TRANSACTION: args.tx, RATE: args.rates, BLOCK: args.blocks})
         print(json.dumps({"actions": written.count()}))
     else:
-        from coinflow.streaming import jobs as live_jobs
-        written = live_jobs.index_feeds_stream(spark, args.feeds, args.out, args.delay)
+        from coinflow.sources.feeds import KafkaTopic, feed_path
+        from coinflow.streaming import index_stream
+        feeds = {feed: KafkaTopic(args.servers, topic) if args.servers else feed_path(args.feeds, feed)
+                 for feed, topic in zip((TRANSACTION, RATE, BLOCK), args.topics)}
+        trigger = {"processingTime": args.every} if args.every else None
+        written = index_stream.run(spark, feeds, args.out, args.delay, trigger=trigger)
         print(json.dumps({"actions": written.count()}))
     return 0
 

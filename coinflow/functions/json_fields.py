@@ -7,9 +7,9 @@ A message is decoded twice by Spark's JSON reader, both times strictly
   tells malformed messages apart and shows which keys are present (a key
   holding ``null`` is present).  The map keeps every occurrence of a
   repeated key, in message order; ``last_value`` reads the last one;
-* as a struct with the numeric key typed ``double``: a quoted string, a
-  boolean, a list or an object in that key does not convert and comes back
-  null, which marks a non-number.
+* as a struct of variants for the number and the timestamp, which keep the
+  type of the value: a quoted number is told from a real one, and a
+  fractional timestamp keeps its digits.
 
 Text after the first complete object is ignored by the reader.  When a key
 is repeated, the struct keeps the last value that converted, so the number
@@ -38,9 +38,9 @@ def parse_object(value: Column) -> Column:
     return F.from_json(value, "map<string,string>", STRICT_JSON)
 
 
-def parse_number(value: Column, key: str) -> Column:
-    """The message's ``key`` as a double; null unless it holds a JSON number."""
-    return F.from_json(value, f"`{key}` double", STRICT_JSON).getField(key)
+def parse_typed(value: Column, keys: Sequence[str]) -> Column:
+    """The message's ``keys`` as a struct of variants."""
+    return F.from_json(value, ", ".join(f"`{key}` variant" for key in keys), STRICT_JSON)
 
 
 def has_keys(obj: Column, keys: Sequence[str]) -> Column:
@@ -57,8 +57,16 @@ def last_value(obj: Column, key: str) -> Column:
                   F.element_at(F.map_values(obj), (F.size(keys) - from_end + F.lit(1)).cast("int")))
 
 
-def checked_number(obj: Column, number: Column, key: str) -> Column:
-    """The number when the key's last value is that JSON number, else null."""
-    text = last_value(obj, key)
-    return F.when(number.isNotNull() & (text.try_cast("double") == number), number)
+def _is(typed: Column, *kinds: str) -> Column:
+    return F.regexp_extract(F.schema_of_variant(typed), "^[A-Z]+", 0).isin(*kinds)
 
+
+def number_value(obj: Column, typed: Column, key: str) -> Column:
+    """The key's last value as a double when it is a JSON number, else null."""
+    number = F.try_variant_get(typed, "$", "double")
+    return F.when(_is(typed, "BIGINT", "DECIMAL", "DOUBLE") & (last_value(obj, key).try_cast("double") == number), number)
+
+
+def text_value(obj: Column, typed: Column, key: str) -> Column:
+    """The key's last value as text; a fraction is written without an exponent."""
+    return F.when(_is(typed, "DECIMAL"), F.try_variant_get(typed, "$", "string")).otherwise(last_value(obj, key))

@@ -21,11 +21,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coinflow.functions.json_fields import (
-    checked_number,
     has_keys,
     last_value,
-    parse_number,
+    number_value,
     parse_object,
+    parse_typed,
+    text_value,
 )
 from coinflow.schemas import (
     AMOUNT_LIMIT,
@@ -53,15 +54,19 @@ FIELDS = {
 }
 
 
-def _fields(feed: str, obj: Column, number: Column) -> list[Column]:
+# The key whose text may be a number, by feed.
+TIME_KEY = {TRANSACTION: "transaction_timestamp", RATE: "timestamp", BLOCK: "block_timestamp"}
+
+
+def _fields(feed: str, obj: Column, number: Column, time: Column) -> list[Column]:
     if feed == TRANSACTION:
         return [number.alias("transaction_total_amount"),
                 last_value(obj, "transaction_hash").alias("transaction_hash"),
-                last_value(obj, "transaction_timestamp").alias("transaction_timestamp")]
+                time.alias("transaction_timestamp")]
     if feed == RATE:
-        return [number.alias("rate"), last_value(obj, "timestamp").alias("timestamp")]
+        return [number.alias("rate"), time.alias("timestamp")]
     return [last_value(obj, "block_found_by").alias("foundBy"),
-            last_value(obj, "block_timestamp").alias("block_timestamp"),
+            time.alias("block_timestamp"),
             number.alias("block_reward"),
             last_value(obj, "block_hash").alias("block_hash")]
 
@@ -94,17 +99,17 @@ def parse_records(records: DataFrame, feed: str) -> DataFrame:
     would otherwise evaluate it again, since common-subexpression elimination
     does not reach into branches.
     """
-    key = NUMBER_KEY[feed]
+    key, time_key = NUMBER_KEY[feed], TIME_KEY[feed]
     parsed = records.select(
         *ENVELOPE_KEYS, "value",
         parse_object(F.col("value")).alias("_obj"),
-        parse_number(F.col("value"), key).alias("_num"))
+        parse_typed(F.col("value"), [key, time_key]).alias("_typed"))
     obj = F.col("_obj")
-    number = checked_number(obj, F.col("_num"), key)
+    number = number_value(obj, F.col("_typed")[key], key)
     code = reject_code(feed, obj, number)
     return parsed.select(
         *ENVELOPE_KEYS,
-        *_fields(feed, obj, F.when(code == ACCEPTED, number)),
+        *_fields(feed, obj, F.when(code == ACCEPTED, number), text_value(obj, F.col("_typed")[time_key], time_key)),
         code.alias("code"),
         F.when(code != ACCEPTED, F.col("value")).alias("value"),
     )

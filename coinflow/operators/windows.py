@@ -31,6 +31,10 @@ from coinflow.schemas import RATE, TRANSACTION
 # Exact decimal sum of amounts: order-independent, returned as a double.
 SUM_TYPE = "decimal(38,18)"
 
+STATS_SCHEMA = (
+    "window_start timestamp, max_amount double, max_amount_euro double, transaction_total_amount double, "
+    "transaction_total_amount_euro double, nb_transaction long, transaction_timestamp string")
+
 UNION_COLUMNS = ("feed", "partition_id", "seq", "arrival_ts", "transaction_total_amount",
                  "transaction_hash", "transaction_timestamp", "rate", "timestamp")
 
@@ -104,27 +108,38 @@ def window_parts(tx: DataFrame, rates: DataFrame, length: str = WINDOW,
     return _finish(_per_window(_per_hash(union_transactions_rates(tx, rates), window)))
 
 
+def parsed_union(tx_records: DataFrame, rate_records: DataFrame) -> DataFrame:
+    """Both raw feeds parsed, as one tagged table with each record's reject
+    ``code`` and, for rejected records, the raw ``value``.  Copies are not merged."""
+    t = decode.parse_records(tx_records, TRANSACTION).select(
+        F.lit(TRANSACTION).alias("feed"), "partition_id", "seq", "arrival_ts",
+        "transaction_total_amount", "transaction_hash", "transaction_timestamp",
+        F.lit(None).cast("double").alias("rate"), "code", "value")
+    r = decode.parse_records(rate_records, RATE).select(
+        F.lit(RATE).alias("feed"), "partition_id", "seq", "arrival_ts",
+        F.lit(None).cast("double").alias("transaction_total_amount"),
+        F.lit(None).cast("string").alias("transaction_hash"),
+        F.lit(None).cast("string").alias("transaction_timestamp"), "rate", "code", "value")
+    return t.unionByName(r)
+
+
 def window_parts_from_records(tx_records: DataFrame, rate_records: DataFrame,
                               length: str = WINDOW, slide: str | None = None) -> DataFrame:
-    """``window_parts`` straight from the raw feeds, with a single full shuffle.
+    """``window_parts`` straight from the raw feeds, with a single full shuffle."""
+    return window_parts_from_parsed(parsed_union(tx_records, rate_records).drop("value"), length, slide)
+
+
+def window_parts_from_parsed(parsed: DataFrame, length: str = WINDOW, slide: str | None = None) -> DataFrame:
+    """``window_parts`` from ``parsed_union`` rows without their ``value``.
 
-    Records are parsed next to the scan and hash-partitioned once by
+    Records are hash-partitioned once by
     ``(window, feed, hash)``.  Archive copies share those three values, so
     merging copies and keeping the last amount per hash both run inside
     that partitioning; only the per-hash rows travel to the final,
     per-window step.  A hash repeated all through the feed is spread over
     its windows, so its largest group is a share of one window's data.
     """
-    t = decode.parse_records(tx_records, TRANSACTION).select(
-        F.lit(TRANSACTION).alias("feed"), "partition_id", "seq", "arrival_ts",
-        "transaction_total_amount", "transaction_hash", "transaction_timestamp",
-        F.lit(None).cast("double").alias("rate"), "code")
-    r = decode.parse_records(rate_records, RATE).select(
-        F.lit(RATE).alias("feed"), "partition_id", "seq", "arrival_ts",
-        F.lit(None).cast("double").alias("transaction_total_amount"),
-        F.lit(None).cast("string").alias("transaction_hash"),
-        F.lit(None).cast("string").alias("transaction_timestamp"), "rate", "code")
-    rows = (t.unionByName(r).withColumn("window", _window_column(length, slide))
+    rows = (parsed.withColumn("window", _window_column(length, slide))
             .repartition("window", "feed", "transaction_hash"))
     keys = [c for c in rows.columns if c != "code"]
     distinct = (rows.groupBy(*keys).agg(F.max("code").alias("code"))

@@ -1,5 +1,5 @@
 """Readers that turn a feed into the common record envelope."""
 
-from coinflow.sources.feeds import distinct_records, feed_path, kafka_feed, read_feed, stream_feed
+from coinflow.sources.feeds import FeedSource, KafkaTopic, feed_path, kafka_feed, read_feed, stream_feed
 
-__all__ = ["distinct_records", "feed_path", "kafka_feed", "read_feed", "stream_feed"]
+__all__ = ["FeedSource", "KafkaTopic", "feed_path", "kafka_feed", "read_feed", "stream_feed"]

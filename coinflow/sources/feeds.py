@@ -2,11 +2,14 @@
 
 Every source yields the envelope ``partition_id, seq, arrival_ts, value``
 (plus ``msg_key`` where asked).  ``(partition_id, seq)`` names a record; an
-archive may hold the same record twice, so ``distinct_records`` keeps one.
+archive may hold the same record twice.
 """
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from dataclasses import dataclass, field
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,22 +22,19 @@ def feed_path(base: str, feed: str) -> str:
 
 
 def read_feed(spark: SparkSession, path: str, with_key: bool = False,
-              spread: bool = True) -> DataFrame:
+              partitions: int | None = None) -> DataFrame:
     """An archived feed as a batch DataFrame of envelope columns.
 
     Only the envelope columns are selected, so the parquet scan reads no
-    other column.  With ``spread``, a scan that yields fewer splits than the
-    cluster has cores (a small table in one parquet row group) is spread
-    round-robin over all cores, since decoding the JSON messages is the
-    costly step; a large table already has many splits and is left alone.
+    other column.  ``partitions`` (by default the session's
+    ``spark.coinflow.feedPartitions``, else none) spreads the raw messages
+    over that many tasks before they are decoded.  It helps a small feed
+    stored as one row group; leave it unset for large ones.
     """
     cols = list(ENVELOPE_COLUMNS) + (["msg_key"] if with_key else [])
     df = spark.read.schema(ENVELOPE).parquet(path).select(*cols)
-    if spread:
-        cores = spark.sparkContext.defaultParallelism
-        if df.rdd.getNumPartitions() < cores:
-            df = df.repartition(cores)
-    return df
+    partitions = partitions or int(spark.conf.get("spark.coinflow.feedPartitions", "0"))
+    return df.repartition(partitions) if partitions else df
 
 
 def _is_dir(spark: SparkSession, path: str) -> bool:
@@ -44,42 +44,49 @@ def _is_dir(spark: SparkSession, path: str) -> bool:
     return fs.getFileStatus(p).isDirectory()
 
 
-def stream_feed(spark: SparkSession, path: str, max_files_per_trigger: int | None = None,
+@dataclass(frozen=True)
+class KafkaTopic:
+    """A broker topic that holds a feed; ``options`` go to Spark's Kafka reader as they are."""
+
+    servers: str
+    topic: str
+    options: Mapping[str, str] = field(default_factory=dict)
+
+
+FeedSource = str | KafkaTopic
+
+
+def stream_feed(spark: SparkSession, source: FeedSource, max_files_per_trigger: int | None = None,
                 with_key: bool = False) -> DataFrame:
     """A feed read as a stream of envelope rows.
 
-    ``path`` is a folder that parquet files are dropped into (each new file
-    is picked up once), or a single parquet file.  ``max_files_per_trigger``
-    bounds the size of one micro-batch.
+    ``source`` is a broker topic, a folder that parquet files are dropped
+    into (each new file is picked up once), or a single parquet file.
+    ``max_files_per_trigger`` bounds the size of one micro-batch of files; for
+    a topic, set the option ``maxOffsetsPerTrigger``.
     """
+    cols = list(ENVELOPE_COLUMNS) + (["msg_key"] if with_key else [])
+    if isinstance(source, KafkaTopic):
+        return kafka_feed(spark.readStream, source).select(*cols)
     reader = spark.readStream.schema(ENVELOPE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    if not _is_dir(spark, path):
-        folder, name = path.rstrip("/").rsplit("/", 1)
+    if not _is_dir(spark, source):
+        folder, name = source.rstrip("/").rsplit("/", 1)
         reader = reader.option("pathGlobFilter", name)
-        path = folder
-    cols = list(ENVELOPE_COLUMNS) + (["msg_key"] if with_key else [])
-    return reader.parquet(path).select(*cols)
+        source = folder
+    return reader.parquet(source).select(*cols)
 
 
-def kafka_feed(spark: SparkSession, bootstrap_servers: str, topic: str,
-               group_prefix: str, streaming: bool = True,
-               starting_offsets: str = "earliest", **options: str) -> DataFrame:
-    """A broker topic as envelope rows.
+def kafka_feed(reader, topic: KafkaTopic) -> DataFrame:
+    """A broker topic as envelope rows, read with ``spark.readStream`` or ``spark.read``.
 
-    Needs the Spark Kafka connector on the classpath.  Offsets are kept in the
-    query checkpoint; ``group_prefix`` names the consumer group.
+    Needs the Spark Kafka connector on the classpath.  A stream keeps its
+    offsets in the query's checkpoint, and starts at the earliest one.
     """
-    reader = spark.readStream if streaming else spark.read
-    reader = (reader.format("kafka")
-              .option("kafka.bootstrap.servers", bootstrap_servers)
-              .option("subscribe", topic)
-              .option("groupIdPrefix", group_prefix)
-              .option("startingOffsets", starting_offsets))
-    for key, value in options.items():
-        reader = reader.option(key, value)
-    return reader.load().select(
+    options = {"kafka.bootstrap.servers": topic.servers, "subscribe": topic.topic, "startingOffsets": "earliest",
+               **topic.options}
+    return reader.format("kafka").options(**options).load().select(
         F.col("partition").cast("int").alias("partition_id"),
         F.col("offset").cast("long").alias("seq"),
         F.col("timestamp").alias("arrival_ts"),
@@ -91,8 +98,3 @@ def kafka_feed(spark: SparkSession, bootstrap_servers: str, topic: str,
 # The distinct records of a feed table, in DuckDB SQL (the table name is
 # filled in): copies share every column, so DISTINCT keeps one of each.
 SOURCE_SQL = "SELECT DISTINCT partition_id, seq, arrival_ts, value FROM {table}"
-
-
-def distinct_records(df: DataFrame) -> DataFrame:
-    """One row per record: archive copies share ``(partition_id, seq)``."""
-    return df.dropDuplicates(["partition_id", "seq"])

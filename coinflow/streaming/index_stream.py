@@ -1,6 +1,6 @@
 """The whole live job: three feed streams in, index actions and rejects out.
 
-Four streaming queries share one output folder:
+Streaming queries run side by side and share one output folder:
 
 * window statistics, formatted as ``transactions`` actions;
 * valued blocks, formatted as ``blocks`` actions;
@@ -16,10 +16,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.query import StreamingQuery
 
-from coinflow.operators import decode, documents
+from coinflow.config import WINDOW
+from coinflow.operators import decode, documents, windows
 from coinflow.schemas import BLOCK, RATE, TRANSACTION
-from coinflow.streaming import live
+from coinflow.sources.feeds import FeedSource
+from coinflow.streaming import live, window_stats
 
 ACTION_COLUMNS = ("index", "type", "id", "document", "params")
 
@@ -48,38 +51,41 @@ def _rate_actions(rates: DataFrame) -> DataFrame:
         "document", documents.params_column().alias("params"))
 
 
-def run(spark: SparkSession, paths: dict[str, str], out: str,
-        delay: str = live.DEFAULT_DELAY, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Run the four queries until their input is drained; return the actions."""
+def begin(spark: SparkSession, feeds: dict[str, FeedSource], out: str, delay: str = live.DEFAULT_DELAY,
+          max_files_per_trigger: int | None = None, trigger: dict | None = None) -> list[StreamingQuery]:
+    """Start all queries of the job side by side."""
     actions, ck = f"{out}/actions", f"{out}/checkpoints"
-    live.transaction_stats_stream(
-        spark, paths[TRANSACTION], paths[RATE], f"{actions}/transactions", f"{ck}/transactions",
-        delay, max_files_per_trigger=max_files_per_trigger, project=_tx_actions)
-    live.block_stats_stream(
-        spark, paths[BLOCK], paths[RATE], f"{actions}/blocks", f"{ck}/blocks",
-        max_files_per_trigger=max_files_per_trigger, project=_block_actions)
-    rates = (live.parsed_stream(spark, paths[RATE], RATE, max_files_per_trigger)
+    rates = (live.parsed_stream(spark, feeds[RATE], RATE, max_files_per_trigger)
              .dropDuplicates(["partition_id", "seq"])
              .where(F.col("code") == decode.ACCEPTED))
-    live.run_until_idle(_rate_actions(rates).writeStream.format("parquet"), f"{ck}/rates",
-                        f"{actions}/rates")
-    live.feed_rejects_stream(spark, paths, f"{out}/rejects", f"{ck}/rejects",
-                             max_files_per_trigger)
-    return read_actions(spark, actions)
+    return [
+        live.begin_transaction_stats(
+            spark, feeds[TRANSACTION], feeds[RATE], f"{actions}/transactions", f"{ck}/transactions", delay,
+            max_files_per_trigger=max_files_per_trigger, project=_tx_actions, trigger=trigger),
+        live.begin_block_stats(
+            spark, feeds[BLOCK], feeds[RATE], f"{actions}/blocks", f"{ck}/blocks",
+            max_files_per_trigger=max_files_per_trigger, project=_block_actions, trigger=trigger),
+        live.begin(_rate_actions(rates).writeStream.format("parquet"), f"{ck}/rates", f"{actions}/rates", trigger),
+        *live.begin_feed_rejects(spark, feeds, f"{out}/rejects", f"{ck}/rejects", max_files_per_trigger, trigger),
+    ]
+
+
+def run(spark: SparkSession, feeds: dict[str, FeedSource], out: str, delay: str = live.DEFAULT_DELAY,
+        max_files_per_trigger: int | None = None, trigger: dict | None = None) -> DataFrame:
+    """Run the job and return its actions.
+
+    By default it ends when it has read what is there.  With a ``trigger``
+    such as ``{"processingTime": "1 minute"}`` it runs until it is stopped.
+    """
+    live.wait(begin(spark, feeds, out, delay, max_files_per_trigger, trigger))
+    window_stats.flush(spark, f"{out}/actions/transactions", WINDOW, _tx_actions)
+    return read_actions(spark, f"{out}/actions")
 
 
 def read_actions(spark: SparkSession, actions: str) -> DataFrame:
     """The actions of the three indices, one row per id."""
-    tx = live.read_window_stats(spark, f"{actions}/transactions",
-                                _tx_actions_schema(spark)).select(*ACTION_COLUMNS)
+    schema = _tx_actions(spark.createDataFrame([], windows.STATS_SCHEMA)).schema.toDDL()
+    tx = window_stats.read_windows(spark, f"{actions}/transactions", schema).select(*ACTION_COLUMNS)
     blocks = spark.read.parquet(f"{actions}/blocks").select(*ACTION_COLUMNS)
     rates = spark.read.parquet(f"{actions}/rates").select(*ACTION_COLUMNS)
     return tx.unionByName(blocks).unionByName(rates)
-
-
-def _tx_actions_schema(spark: SparkSession):
-    sample = spark.createDataFrame(
-        [], "window_start timestamp, max_amount double, max_amount_euro double, "
-            "transaction_total_amount double, transaction_total_amount_euro double, "
-            "nb_transaction long, transaction_timestamp string")
-    return _tx_actions(sample).schema

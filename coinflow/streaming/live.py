@@ -5,12 +5,11 @@ checkpoint folder, and writes through a sink that survives a replay of the
 same micro-batch:
 
 * the file sink (exactly-once through its own commit log) for row streams;
-* ``foreachBatch`` writers that store each micro-batch in a folder named by
-  its batch id and overwrite it on a replay, for outputs that need a batch
-  plan per micro-batch.
+* ``foreachBatch`` writers that only append, and whose readers merge what a
+  replay repeats, for outputs that need a batch plan per micro-batch.
 
-Transforms are the batch operators; only the stateful steps differ
-(watermarks, ``dropDuplicates``, ``applyInPandasWithState``).
+A feed is a path or a ``KafkaTopic``.  Transforms are the batch operators; only
+the stateful steps differ (``dropDuplicates``, ``applyInPandasWithState``).
 """
 
 from __future__ import annotations
@@ -20,120 +19,75 @@ from collections.abc import Iterator
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.query import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from coinflow.config import WINDOW
-from coinflow.operators import decode, windows
+from coinflow.operators import decode, sequences, windows
 from coinflow.plans.tables import path_exists
 from coinflow.schemas import BLOCK, RATE, TRANSACTION
-from coinflow.sources.feeds import read_feed, stream_feed
+from coinflow.sources.feeds import FeedSource, stream_feed
+from coinflow.streaming import window_stats
 
 DEFAULT_DELAY = "10 minutes"
 DEFAULT_SHARDS = 8
 
 
-def run_until_idle(writer, checkpoint: str, path: str | None = None):
-    """Start a query that processes what is available now, and wait for it."""
-    writer = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True)
-    query = writer.start(path) if path else writer.start()
-    query.awaitTermination()
-    return query
+def begin(writer, checkpoint: str, path: str | None = None, trigger: dict | None = None) -> StreamingQuery:
+    """Start a query.  ``trigger`` holds arguments of Spark's ``trigger``, such
+    as ``{"processingTime": "1 minute"}`` for a query that runs until it is
+    stopped; without it the query ends when it has read what is there."""
+    writer = writer.option("checkpointLocation", checkpoint).trigger(**(trigger or {"availableNow": True}))
+    return writer.start(path) if path else writer.start()
 
 
-def parsed_stream(spark: SparkSession, path: str, feed: str,
-                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """A feed stream decoded row by row: envelope, typed fields and ``code``."""
-    return decode.parse_records(stream_feed(spark, path, max_files_per_trigger), feed)
+def wait(queries: list[StreamingQuery]) -> None:
+    """Wait until every query has ended; if one fails, stop the others and raise."""
+    pending = queries
+    try:
+        while pending:
+            pending = [query for query in pending if not query.awaitTermination(1)]
+    finally:
+        for query in pending:
+            query.stop()
 
 
-def accepted_stream(spark: SparkSession, path: str, feed: str, delay: str,
-                    max_files_per_trigger: int | None = None) -> DataFrame:
-    """Accepted records of a feed stream, copies removed within the watermark.
-
-    The filter on ``code`` comes after the de-duplication, so the JSON parse
-    stays a single projection below it.
-    """
-    parsed = parsed_stream(spark, path, feed, max_files_per_trigger)
-    deduped = (parsed.withWatermark("arrival_ts", delay)
-               .dropDuplicatesWithinWatermark(["partition_id", "seq"]))
-    return deduped.where(F.col("code") == decode.ACCEPTED).select(
-        *decode.ENVELOPE_KEYS, *decode.FIELDS[feed])
+def parsed_stream(spark: SparkSession, source: FeedSource, feed: str,
+                  max_files_per_trigger: int | None = None) -> DataFrame:
+    """A feed stream decoded row by row: envelope, typed fields and ``code``."""
+    return decode.parse_records(stream_feed(spark, source, max_files_per_trigger), feed)
 
 
 # ------------------------------------------------------------ window statistics
 
 
-def window_stats_stream(tx: DataFrame, rates: DataFrame, length: str = WINDOW) -> DataFrame:
-    """Window statistics of two watermarked streams, emitted once per window
-    when both feeds' watermarks pass its end (append mode)."""
-    return windows.stats_from_parts(windows.window_parts(tx, rates, length))
-
+def begin_transaction_stats(spark: SparkSession, tx: FeedSource, rates: FeedSource, out: str, checkpoint: str,
+                            delay: str = DEFAULT_DELAY, length: str = WINDOW, max_files_per_trigger: int | None = None,
+                            project=None, trigger: dict | None = None) -> StreamingQuery:
+    """Start the live window statistics; ``window_stats`` tells how they work."""
+    parsed = windows.parsed_union(stream_feed(spark, tx, max_files_per_trigger),
+                                  stream_feed(spark, rates, max_files_per_trigger))
+    write = window_stats.batch_writer(spark, out, delay, length, project or _unchanged)
+    return begin(parsed.writeStream.foreachBatch(write), checkpoint, trigger=trigger)
 
-def flush_open_windows(tx: DataFrame, rates: DataFrame, emitted: DataFrame,
-                       watermark_ts, length: str = WINDOW) -> DataFrame:
-    """At end of input: statistics of the windows the stream has not emitted.
 
-    Only records that can fall in a still-open window are read: arrivals
-    from one window length before the final watermark on.
-    """
-    lo = F.lit(watermark_ts).cast("timestamp") - F.expr(f"INTERVAL {length}")
-
-    def recent(df):
-        return df.where(F.col("arrival_ts") >= lo)
-
-    stats = windows.transaction_stats(recent(tx), recent(rates), length)
-    return stats.join(emitted.select("window_start"), "window_start", "left_anti")
-
-
-def transaction_stats_stream(spark: SparkSession, tx_path: str, rate_path: str, out: str,
+def transaction_stats_stream(spark: SparkSession, tx: FeedSource, rates: FeedSource, out: str,
                              checkpoint: str, delay: str = DEFAULT_DELAY,
                              length: str = WINDOW, max_files_per_trigger: int | None = None,
-                             flush: bool = True, project=None) -> DataFrame:
-    """Run the live window statistics until the input is drained.
-
-    Windows are appended to ``out/stream`` as the watermark closes them;
-    with ``flush``, the windows still open at the end are computed from the
-    same feeds and written to ``out/flush``.  ``project`` (statistics rows to
-    output rows, keyed by ``window_start``) formats both before writing.
-    Returns the output table.
+                             flush: bool = True, trigger: dict | None = None) -> DataFrame:
+    """Run the live window statistics and return their table.
+
+    With ``flush``, windows still open at the end are computed as well.
     """
-    tx = accepted_stream(spark, tx_path, TRANSACTION, delay, max_files_per_trigger)
-    rates = accepted_stream(spark, rate_path, RATE, delay, max_files_per_trigger)
-    stats = window_stats_stream(tx, rates, length)
-    shape = project or (lambda df: df)
-    rows = shape(stats)
-    query = run_until_idle(rows.writeStream.format("parquet").outputMode("append"),
-                           checkpoint, f"{out}/stream")
+    wait([begin_transaction_stats(spark, tx, rates, out, checkpoint, delay, length, max_files_per_trigger,
+                                  trigger=trigger)])
     if flush:
-        emitted = spark.read.schema(rows.schema).parquet(f"{out}/stream")
-        batch_tx = decode.decode(read_feed(spark, tx_path), TRANSACTION)
-        batch_rates = decode.decode(read_feed(spark, rate_path), RATE)
-        rest = flush_open_windows(batch_tx, batch_rates, emitted,
-                                  _final_watermark(query, emitted), length)
-        shape(rest).write.mode("overwrite").parquet(f"{out}/flush")
-    return read_window_stats(spark, out, rows.schema)
-
-
-def _final_watermark(query, emitted: DataFrame):
-    """The watermark the run ended with; when the run processed nothing new,
-    the start of the latest window already emitted (every window before it
-    is closed)."""
-    for progress in reversed(query.recentProgress or []):
-        mark = (progress.get("eventTime") or {}).get("watermark")
-        if mark:
-            return mark.replace("Z", "+00:00")
-    latest = emitted.agg(F.max("window_start")).first()[0]
-    return latest if latest is not None else "1970-01-01T00:00:00+00:00"
-
-
-def read_window_stats(spark: SparkSession, out: str, schema) -> DataFrame:
-    """Streamed windows plus flushed ones; a window the stream emitted wins."""
-    streamed = spark.read.schema(schema).parquet(f"{out}/stream")
-    if not path_exists(spark, f"{out}/flush"):
-        return streamed
-    flushed = spark.read.schema(schema).parquet(f"{out}/flush")
-    return streamed.unionByName(flushed.join(streamed.select("window_start"), "window_start",
-                                             "left_anti"))
+        window_stats.flush(spark, out, length, _unchanged)
+    return window_stats.read_windows(spark, out, windows.STATS_SCHEMA)
+
+
+def _unchanged(rows: DataFrame) -> DataFrame:
+    return rows
 
 
 # ------------------------------------------------------------ block valuation
@@ -193,20 +147,23 @@ def block_stats_live(blocks: DataFrame, rates: DataFrame, shards: int = DEFAULT_
         _value_blocks, _BLOCK_OUT, _BLOCK_STATE, "append", GroupStateTimeout.NoTimeout)
 
 
-def block_stats_stream(spark: SparkSession, block_path: str, rate_path: str, out: str,
-                       checkpoint: str, shards: int = DEFAULT_SHARDS,
-                       max_files_per_trigger: int | None = None, project=None) -> DataFrame:
-    """Run the live block valuation until the input is drained; returns the
-    table (rows formatted by ``project`` when given)."""
-    parsed_blocks = parsed_stream(spark, block_path, BLOCK, max_files_per_trigger)
-    blocks = (parsed_blocks.dropDuplicates(["partition_id", "seq"])
-              .where(F.col("code") == decode.ACCEPTED))
-    rates = (parsed_stream(spark, rate_path, RATE, max_files_per_trigger)
+def begin_block_stats(spark: SparkSession, blocks: FeedSource, rates: FeedSource, out: str, checkpoint: str,
+                      shards: int = DEFAULT_SHARDS, max_files_per_trigger: int | None = None, project=None,
+                      trigger: dict | None = None) -> StreamingQuery:
+    """Start the live block valuation; ``project`` formats its rows."""
+    found = (parsed_stream(spark, blocks, BLOCK, max_files_per_trigger).dropDuplicates(["partition_id", "seq"])
              .where(F.col("code") == decode.ACCEPTED))
-    valued = block_stats_live(blocks, rates, shards)
-    rows = project(valued) if project else valued
-    run_until_idle(rows.writeStream.format("parquet").outputMode("append"), checkpoint, out)
-    return spark.read.schema(rows.schema).parquet(out)
+    known = parsed_stream(spark, rates, RATE, max_files_per_trigger).where(F.col("code") == decode.ACCEPTED)
+    rows = (project or _unchanged)(block_stats_live(found, known, shards))
+    return begin(rows.writeStream.format("parquet").outputMode("append"), checkpoint, out, trigger)
+
+
+def block_stats_stream(spark: SparkSession, blocks: FeedSource, rates: FeedSource, out: str,
+                       checkpoint: str, shards: int = DEFAULT_SHARDS,
+                       max_files_per_trigger: int | None = None, trigger: dict | None = None) -> DataFrame:
+    """Run the live block valuation and return its table."""
+    wait([begin_block_stats(spark, blocks, rates, out, checkpoint, shards, max_files_per_trigger, trigger=trigger)])
+    return spark.read.schema(_BLOCK_OUT).parquet(out)
 
 
 # ------------------------------------------------------------ rejects and landing
@@ -226,19 +183,24 @@ def _batch_rejects(spark: SparkSession, feed: str, table: str):
 REJECT_SCHEMA = "feed string, partition_id int, seq long, value string, reason string"
 
 
-def feed_rejects_stream(spark: SparkSession, paths: dict[str, str], table: str,
-                        checkpoint_root: str, max_files_per_trigger: int | None = None
-                        ) -> DataFrame:
+def begin_feed_rejects(spark: SparkSession, feeds: dict[str, FeedSource], table: str, checkpoint_root: str,
+                       max_files_per_trigger: int | None = None, trigger: dict | None = None) -> list[StreamingQuery]:
     """Append each feed's rejected records to ``table`` (one folder per feed).
 
     Each micro-batch is decoded with the batch plan and anti-joined with the
     rows already stored, so archive copies and replayed batches add nothing.
     No record is dropped for lateness.
     """
-    for feed, path in paths.items():
-        raw = stream_feed(spark, path, max_files_per_trigger)
-        run_until_idle(raw.writeStream.foreachBatch(_batch_rejects(spark, feed, table)),
-                       f"{checkpoint_root}/{feed}")
+    return [begin(stream_feed(spark, source, max_files_per_trigger).writeStream.foreachBatch(
+        _batch_rejects(spark, feed, table)), f"{checkpoint_root}/{feed}", trigger=trigger)
+        for feed, source in feeds.items()]
+
+
+def feed_rejects_stream(spark: SparkSession, feeds: dict[str, FeedSource], table: str,
+                        checkpoint_root: str, max_files_per_trigger: int | None = None,
+                        trigger: dict | None = None) -> DataFrame:
+    """Run the live quarantine of every feed and return its table."""
+    wait(begin_feed_rejects(spark, feeds, table, checkpoint_root, max_files_per_trigger, trigger))
     return read_rejects(spark, table)
 
 
@@ -251,18 +213,16 @@ LANDING_SCHEMA = ("partition_id int, seq long, arrival_ts timestamp, msg_key str
                   "value string, feed string")
 
 
-def feed_landing_stream(spark: SparkSession, paths: dict[str, str], table: str,
-                        checkpoint_root: str, max_files_per_trigger: int | None = None
-                        ) -> DataFrame:
+def feed_landing_stream(spark: SparkSession, feeds: dict[str, FeedSource], table: str,
+                        checkpoint_root: str, max_files_per_trigger: int | None = None,
+                        trigger: dict | None = None) -> DataFrame:
     """Append every delivered record to a landing table per feed, exactly once.
 
     Records land as delivered, archive copies included; the read-back view
     keeps one row per record.
     """
-    for feed, path in paths.items():
-        raw = stream_feed(spark, path, max_files_per_trigger, with_key=True)
-        run_until_idle(raw.writeStream.format("parquet"), f"{checkpoint_root}/{feed}",
-                       f"{table}/feed={feed}")
+    wait([begin(stream_feed(spark, source, max_files_per_trigger, with_key=True).writeStream.format("parquet"),
+                f"{checkpoint_root}/{feed}", f"{table}/feed={feed}", trigger) for feed, source in feeds.items()])
     return read_landing(spark, table)
 
 
@@ -288,49 +248,31 @@ def first_seen_stream(parsed_tx: DataFrame) -> DataFrame:
                     "arrival_ts"))
 
 
-def first_seen_transactions_stream(spark: SparkSession, tx_path: str, out: str,
-                                   checkpoint: str, max_files_per_trigger: int | None = None
-                                   ) -> DataFrame:
-    first = first_seen_stream(parsed_stream(spark, tx_path, TRANSACTION, max_files_per_trigger))
-    run_until_idle(first.writeStream.format("parquet").outputMode("append"), checkpoint, out)
+def first_seen_transactions_stream(spark: SparkSession, tx: FeedSource, out: str,
+                                   checkpoint: str, max_files_per_trigger: int | None = None,
+                                   trigger: dict | None = None) -> DataFrame:
+    """Run the live first sightings and return their table."""
+    first = first_seen_stream(parsed_stream(spark, tx, TRANSACTION, max_files_per_trigger))
+    wait([begin(first.writeStream.format("parquet").outputMode("append"), checkpoint, out, trigger)])
     return spark.read.schema(first.schema).parquet(out)
 
 
 # ------------------------------------------------------------ activity sessions
 
-_SUMMARY = ("_b long, transaction_hash string, _first timestamp, _last timestamp, _n long")
-
-
-def activity_sessions_stream(spark: SparkSession, tx_path: str, out: str, checkpoint: str,
-                             delay: str = DEFAULT_DELAY, gap_seconds: int = 600,
-                             max_files_per_trigger: int | None = None) -> DataFrame:
-    """Live activity sessions: the stream keeps the per-(bucket, hash) summary
-    that the batch job builds, appending each bucket once the watermark
-    passes it; buckets still open at the end are computed from the feed.
-    Sessions are then read off the summary table."""
-    from coinflow.functions.time_buckets import bucket_id
-    from coinflow.operators import sequences
-    tx = accepted_stream(spark, tx_path, TRANSACTION, delay, max_files_per_trigger)
-    window = F.window("arrival_ts", f"{gap_seconds} seconds")
-    summary = (tx.groupBy(window.alias("w"), "transaction_hash")
-               .agg(F.min("arrival_ts").alias("_first"), F.max("arrival_ts").alias("_last"),
-                    F.count(F.lit(1)).alias("_n"))
-               .select(bucket_id(F.col("w.start"), gap_seconds).alias("_b"), "transaction_hash",
-                       "_first", "_last", "_n"))
-    query = run_until_idle(summary.writeStream.format("parquet").outputMode("append"),
-                           checkpoint, f"{out}/stream")
-    emitted = spark.read.schema(_SUMMARY).parquet(f"{out}/stream")
-    mark = None
-    for progress in reversed(query.recentProgress or []):
-        mark = (progress.get("eventTime") or {}).get("watermark")
-        if mark:
-            break
-    lo = (F.lit(mark.replace("Z", "+00:00")).cast("timestamp") if mark
-          else F.lit("1970-01-01T00:00:00+00:00").cast("timestamp"))
-    recent = decode.decode(read_feed(spark, tx_path), TRANSACTION).where(
-        F.col("arrival_ts") >= lo - F.expr(f"INTERVAL {gap_seconds} SECONDS"))
-    rest = sequences.bucket_hash_summary(recent, gap_seconds).join(
-        emitted.select("_b").distinct(), "_b", "left_anti")
-    rest.write.mode("overwrite").parquet(f"{out}/flush")
-    table = emitted.unionByName(spark.read.schema(_SUMMARY).parquet(f"{out}/flush"))
-    return sequences.sessions_from_summary(table, gap_seconds)
+_SIGHTINGS = "partition_id int, seq long, arrival_ts timestamp, transaction_hash string, code int"
+
+
+def activity_sessions_stream(spark: SparkSession, tx: FeedSource, out: str, checkpoint: str,
+                             gap_seconds: int = 600, max_files_per_trigger: int | None = None,
+                             trigger: dict | None = None) -> DataFrame:
+    """Live activity sessions.
+
+    The stream appends each record's arrival and hash to a table, however
+    late it is, and sessions are read off that table as the batch job does.
+    The reject code is stored too, so no filter repeats the JSON parse.
+    """
+    seen = parsed_stream(spark, tx, TRANSACTION, max_files_per_trigger).select(
+        "partition_id", "seq", "arrival_ts", "transaction_hash", "code")
+    wait([begin(seen.writeStream.format("parquet"), checkpoint, out, trigger)])
+    distinct = spark.read.schema(_SIGHTINGS).parquet(out).where(F.col("code") == decode.ACCEPTED).distinct()
+    return sequences.sessions_from_summary(sequences.bucket_hash_summary(distinct, gap_seconds), gap_seconds)

@@ -43,6 +43,8 @@ CASES = [
     ('{"rate":null,"timestamp":"t"}', "bad_number", None, None),
     ('{"rate":"1.5","timestamp":"t"}', "bad_number", None, None),
     ('{"rate":1.5,"timestamp":"t","rate":"x"}', "bad_number", None, None),
+    ('{"rate":1.5,"rate":"1.5","timestamp":"t"}', "bad_number", None, None),
+    ('{"rate":1.5,"timestamp":1772700973.5}', None, 1.5, "1772700973.5"),
     ('{"rate":true,"timestamp":"t"}', "bad_number", None, None),
     ('{"timestamp":"t"}', "missing_key", None, None),
     ("{}", "missing_key", None, None),

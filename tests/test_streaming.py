@@ -8,24 +8,18 @@ resumes from its checkpoint.
 import datetime as dt
 import os
 
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 
 from coinflow.plans import jobs
 from coinflow.schemas import FEED_TABLES
-from coinflow.streaming import index_stream, live
+from coinflow.sources.feeds import KafkaTopic, kafka_feed
+from coinflow.streaming import index_stream, live, window_stats
 
 PARTS = 4
 
 
-def _split(base, feed, folder):
-    table = pq.read_table(f"{base}/{FEED_TABLES[feed]}.parquet").sort_by("arrival_ts")
-    os.makedirs(folder, exist_ok=True)
-    lo = table.column("arrival_ts")[0].as_py()
-    hi = table.column("arrival_ts")[-1].as_py()
-    return table, lo, hi
-
-
 def _write_slices(base, folder, parts=PARTS):
     """Cut all three feeds at the same instants; returns the file names in order."""
     tables = {f: pq.read_table(f"{base}/{t}.parquet").sort_by("arrival_ts")
@@ -108,14 +102,63 @@ def test_stream_jobs_equal_batch_across_a_restart(spark, sliced, tmp_path):
     assert _same(first.select("transaction_hash"), hashes)
 
 
-def test_index_feeds_stream_equals_batch(spark, sliced, tmp_path):
+def test_index_feeds_stream_equals_batch_across_a_restart(spark, sliced, tmp_path):
     base, folder, slices = sliced
     _deliver(folder, slices, PARTS)
     feeds = {f: f"{folder}/live/{f}" for f in slices}
-    got = index_stream.run(spark, feeds, str(tmp_path / "index"), max_files_per_trigger=2)
     want = jobs.index_actions(spark, base)
-    assert _same(got.select("index", "type", "id"), want.select("index", "type", "id"))
-    assert got.count() == got.select("id").distinct().count()
+    for _ in range(2):
+        got = index_stream.run(spark, feeds, str(tmp_path / "index"), max_files_per_trigger=2)
+        columns = ["index", "type", "id", "document"]
+        assert _same(got.select(columns), want.select(columns))
+
+
+def test_partitions_that_arrive_one_after_another_lose_nothing(spark, data_root, tmp_path):
+    """A file for each partition, read one at a time; half of them come after a stop."""
+    base = os.path.join(data_root, "sf0.001")
+    files = {}
+    for feed in ("transaction", "rate"):
+        table = pq.read_table(f"{base}/{FEED_TABLES[feed]}.parquet")
+        os.makedirs(tmp_path / feed)
+        numbers = sorted(set(table.column("partition_id").to_pylist()))
+        files[feed] = [table.filter(pc.equal(table.column("partition_id"), n)) for n in numbers]
+    out = str(tmp_path / "out")
+    for half in (0, 1):
+        for feed, tables in files.items():
+            for k, table in enumerate(tables):
+                if k % 2 == half:
+                    pq.write_table(table, tmp_path / feed / f"p{k}.parquet")
+        stats = live.transaction_stats_stream(spark, str(tmp_path / "transaction"), str(tmp_path / "rate"),
+                                              f"{out}/stats", f"{out}/ck/stats", max_files_per_trigger=1)
+        sessions = live.activity_sessions_stream(spark, str(tmp_path / "transaction"), f"{out}/sessions",
+                                                 f"{out}/ck/sessions", max_files_per_trigger=1)
+    assert _same(stats, jobs.transaction_stats(spark, base))
+    assert _same(sessions, jobs.transaction_activity_sessions(spark, base))
+    rejects = jobs.feed_rejects(spark, base).where("feed <> 'block'")
+    assert _same(window_stats.read_rejects(spark, f"{out}/stats"), rejects)
+
+
+def test_topic_options_reach_the_reader():
+    class Reader:
+        """Stands in for Spark's reader, and stops before a topic would be opened."""
+
+        def format(self, name):
+            self.name = name
+            return self
+
+        def options(self, **options):
+            self.given = options
+            return self
+
+        def load(self):
+            raise StopIteration
+
+    reader = Reader()
+    with pytest.raises(StopIteration):
+        kafka_feed(reader, KafkaTopic("broker:9092", "rates", {"startingOffsets": "latest", "maxOffsetsPerTrigger": "1000"}))
+    assert reader.name == "kafka"
+    assert reader.given == {"kafka.bootstrap.servers": "broker:9092", "subscribe": "rates",
+                            "startingOffsets": "latest", "maxOffsetsPerTrigger": "1000"}
 
 
 def test_late_record_is_dropped_and_end_of_input_is_flushed(spark, tmp_path):
