@@ -16,35 +16,50 @@ SPACE = r"[ \t-\r]"
 BUCKETS = 1 << 14
 
 
-def words_of(text: Column) -> Column:
-    return F.filter(F.split(F.coalesce(text, F.lit("")), SPACE + "+"), lambda w: w != "")
+def word_hashes(text: Column) -> Column:
+    words = F.array_remove(F.split(F.coalesce(text, F.lit("")), SPACE + "+"), "")
+    return F.transform(words, lambda w: F.xxhash64(w))
 
 
-def buckets_of(hashes: Column) -> Column:
-    """Buckets of every word and of every two neighbouring words, from the words' hashes."""
-    pairs = F.zip_with(hashes, F.slice(hashes, 2, 2**31 - 1), lambda a, b: F.when(b.isNotNull(), F.xxhash64(a, b)))
-    return F.transform(F.filter(F.concat(hashes, pairs), lambda h: h.isNotNull()), lambda h: F.pmod(h, F.lit(BUCKETS)).cast("int"))
+def _bucket(*hashes: Column) -> Column:
+    return F.pmod(F.xxhash64(*hashes), F.lit(BUCKETS)).cast("int")
 
 
-def repeated_words(hashes: Column) -> Column:
-    """Words that lie in a three-word window found at least twice."""
-    count = F.size(hashes)
+def for_each_ngram(hashes: Column, both) -> Column:
+    """``both`` of each word's bucket and the bucket of the word with its successor.
+
+    The last word is paired with the end of the text.  ``hashes`` must be a
+    stored column, since it is read at every word.
+    """
+    return F.transform(hashes, lambda h, i: both(_bucket(h), _bucket(h, F.coalesce(F.get(hashes, i + 1), F.lit(0)))))
+
+
+def three_word_windows(hashes: Column) -> Column:
     windows = F.transform(hashes, lambda h, i: F.xxhash64(h, F.get(hashes, i + 1), F.get(hashes, i + 2)))
-    placed = F.sort_array(F.transform(F.slice(windows, 1, F.greatest(count - 2, F.lit(0))),
-                                      lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
+    return F.slice(windows, 1, F.greatest(F.size(hashes) - 2, F.lit(0)))
+
+
+def repeated_words(windows: Column) -> Column:
+    """Words that lie in a three-word window found at least twice.
+
+    Windows are sorted with their places only where some are equal.
+    """
+    placed = F.sort_array(F.transform(windows, lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
     none = F.lit(None).cast("struct<h:bigint,i:int>")
     last = F.slice(placed, 1, F.greatest(F.size(placed) - 1, F.lit(0)))
     again = F.zip_with(placed, F.concat(F.array(none), last), lambda x, before: F.when(x.h == before.h, F.array(before.i, x.i)))
     places = F.flatten(F.filter(again, lambda x: x.isNotNull()))
-    return F.size(F.array_distinct(F.flatten(F.transform(places, lambda i: F.array(i, i + 1, i + 2)))))
+    words = F.size(F.array_distinct(F.flatten(F.transform(places, lambda i: F.array(i, i + 1, i + 2)))))
+    return F.when(F.size(F.array_distinct(windows)) == F.size(windows), 0).otherwise(words)
 
 
 def bucket_ratios(docs: DataFrame, trusted: DataFrame, id_col: str, text_col: str) -> list[float]:
     """For each bucket, the logarithm of its share in trusted text over its share in all text."""
     marked = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(
         trusted.select(F.col(id_col).alias("id"), F.lit(1).alias("trusted")).distinct(), "id", "left")
-    hashes = F.transform(words_of(F.col("text")), lambda w: F.xxhash64(w))
-    counts = (marked.select("trusted", F.explode(buckets_of(hashes)).alias("bucket"))
+    hashed = marked.select("trusted", word_hashes(F.col("text")).alias("hashes"))
+    buckets = F.flatten(for_each_ngram(F.col("hashes"), F.array))
+    counts = (hashed.select("trusted", F.explode(buckets).alias("bucket"))
               .groupBy("bucket").agg(F.count("*").alias("raw"), F.count("trusted").alias("trusted")))
     found = {r.bucket: (r.raw, r.trusted) for r in counts.collect()}  # at most BUCKETS rows
     from math import log
@@ -70,16 +85,16 @@ def judge_quality(docs: DataFrame, trusted: DataFrame, threshold: float = -0.06,
     text = F.coalesce(F.col("text"), F.lit(""))
     lines = F.filter(F.split(text, "\n"), lambda x: x.rlike(r"[^ \t-\r]"))
     split = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).select(
-        "id", words_of(F.col("text")).alias("words"),
+        "id", word_hashes(F.col("text")).alias("hashes"),
         F.length(F.regexp_replace(text, SPACE + "+", "")).alias("word_chars"),
         F.length(F.regexp_replace(text, r"[^#*$%&|<>]+", "")).alias("n_symbols"),
         (F.size(lines) - F.size(F.array_distinct(lines))).alias("n_dup_lines"))
-    hashed = split.withColumn("hashes", F.transform("words", lambda w: F.xxhash64(w))).drop("words")
-    total = F.aggregate(buckets_of(F.col("hashes")), F.lit(0.0), lambda sum_, b: sum_ + F.get(ratios, b))
-    scored = hashed.select(
+    total = F.aggregate(for_each_ngram(F.col("hashes"), lambda one, two: F.get(ratios, one) + F.get(ratios, two)),
+                        F.lit(0.0), lambda total, ratio: total + ratio)
+    scored = split.withColumn("windows", three_word_windows(F.col("hashes"))).select(
         "id", F.size("hashes").cast("long").alias("n_words"), *[F.col(c).cast("long") for c in ("word_chars", "n_symbols", "n_dup_lines")],
-        repeated_words(F.col("hashes")).cast("long").alias("n_repeat_words"),
-        F.coalesce(total / F.nullif(2 * F.size("hashes") - 1, F.lit(-1)), F.lit(0.0)).alias("score"))
+        repeated_words(F.col("windows")).cast("long").alias("n_repeat_words"),
+        F.coalesce(total / F.nullif(2 * F.size("hashes"), F.lit(0)), F.lit(0.0)).alias("score"))
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     return scored.withColumn("base_failed", failed).select(
         F.col("id").alias(id_col), "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
