@@ -130,6 +130,21 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> D
             .mapInArrow(compare, f"a {kind}, b {kind}"))
 
 
+def _roots(links: DataFrame) -> DataFrame:
+    """``id`` and ``root``, the document at which the links from ``b`` to ``a`` end.
+
+    Each document links to one other at most, and never in a circle.  Every
+    pass doubles the way that a document has gone.
+    """
+    ways = links.select(F.col("b").alias("id"), F.col("a").alias("root"))
+    while True:
+        further = ways.select(F.col("id").alias("root"), F.col("root").alias("next"))
+        ways = stored(ways.join(further, "root", "left").select(
+            "id", F.coalesce("next", "root").alias("root"), F.col("next").isNotNull().alias("moved")), "roots")
+        if ways.where("moved").isEmpty():
+            return ways.select("id", "root")
+
+
 def _links_across(tables: DataFrame, found: DataFrame, homes: DataFrame, classes: DataFrame, docs: DataFrame,
                   words: int, percent: int) -> DataFrame:
     """Links between documents that share a table key but not yet a component.
@@ -138,12 +153,11 @@ def _links_across(tables: DataFrame, found: DataFrame, homes: DataFrame, classes
     somewhat alike (``homes``).  Two blocks that share a key meet in one task, which compares
     their members and returns only links that join two components.
     """
-    placed = tables.join(found.withColumnRenamed("node", "id"), "id", "left").select(
-        "key", "id", F.coalesce("component", "id").alias("component"))
+    placed = tables.join(found, "id", "left").select("key", "id", F.coalesce("root", "id").alias("component"))
     split = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
     placed = stored(placed.join(split.select("key"), "key", "left_semi"), "open")
     members = (placed.select("id", "component").distinct().join(classes.select("id", "n"), "id").join(homes, "id", "left")
-               .withColumn("home", F.coalesce("home", "id")))
+               .withColumn("home", F.coalesce("root", "id")))
     parts = members.groupBy("home").agg(F.ceil(F.sum("n") / BLOCK_SHINGLES).alias("parts"))
     members = stored(members.join(parts, "home").select(
         "id", "component", F.xxhash64("home", F.pmod(F.xxhash64("id"), "parts")).alias("block")), "members")
@@ -201,9 +215,8 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 75, hashes:
     best = met.groupBy("b").agg(F.max(F.struct("m.central", "count", F.col("m.id").alias("a"))).alias("m")).select("m.a", "b")
     best = stored(best, "pairs")
     links = stored(_confirmed(best, docs, words, percent), "links")
-    found = stored(connected_components(links), "components")
-    homes = connected_components(best).toDF("id", "home")
-    more = stored(_links_across(tables, found, homes, classes, docs, words, percent), "links")
+    # A table's most central document is the greatest by (central, id), so these links lead ever higher.
+    more = stored(_links_across(tables, _roots(links), _roots(best), classes, docs, words, percent), "links")
     found = connected_components(links.unionByName(more)).withColumnRenamed("node", "id")
 
     groups = classes.select("key_1", "key_2", "id").join(found, "id", "left").select(
