@@ -26,7 +26,7 @@ from .text_arrays import chunks
 from .token_ids import text_encoder
 
 PIECE = "start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
-MERGED_TOGETHER = 256
+MERGED_TOGETHER = 32
 
 
 @dataclass
