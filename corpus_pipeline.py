@@ -39,10 +39,9 @@ def _cut(docs: DataFrame, numbers: DataFrame, is_word) -> DataFrame:
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Each repeated passage stays only in the first document that has it."""
-    found = substring_dedup.repeated_passages(docs)
-    numbers = found.groupBy("doc_id").agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list(
-        F.sequence(F.col("start"), F.col("end") - 1))))).alias("cut"))
+    """Each repeated passage stays only in the first document that has it; words of a document's own inside one stay."""
+    found = substring_dedup.aligned_passages(docs)
+    numbers = found.groupBy("doc_id").agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list("words")))).alias("cut"))
     return _cut(docs, stored(numbers, "passages"), NOT_SPACE)
 
 

@@ -1,5 +1,6 @@
 import random
 
+import corpus_pipeline
 from coinflow.llm.substring_dedup import repeated_passages
 
 from .corpus import SCHEMA, prose
@@ -14,4 +15,14 @@ def test_a_long_passage_does_not_hide_a_changed_one_after_it(spark):
     long, changed = prose(rng, 1000), prose(rng, 60).split()
     texts = [f"{long} {prose(rng, 100)} {' '.join(p)}" for p in (changed, changed[:30] + ["inserted"] + changed[30:])]
     found = sorted((r.start, r.end) for r in repeated_passages(table(spark, texts)).collect())
-    assert len(found) == 2 and found[0][0] <= 7 and found[1][0] <= 1107 and found[1][1] >= 1154
+    assert len(found) == 2 and found[0][0] == 0 and found[1][0] <= 1107 and found[1][1] >= 1154
+
+
+def test_only_words_that_align_are_cut(spark):
+    rng = random.Random(12)
+    form, short = [prose(rng, 40) for _ in range(2)], [prose(rng, n) for n in range(40, 51)]
+    own = [prose(rng, 20) for _ in range(2)]
+    texts = [f"{form[0]} {o} {form[1]}" for o in own]
+    texts += [f"{prose(rng, 30)} {s} {prose(rng, 30)}" for s in short for _ in range(2)]
+    got = {r.doc_id: r.text.split() for r in corpus_pipeline.cut_repeated_passages(spark, table(spark, texts), "").collect()}
+    assert got == {i: own[1].split() if i == 1 else t.split() for i, t in enumerate(texts)}
