@@ -26,3 +26,12 @@ def test_only_words_that_align_are_cut(spark):
     texts += [f"{prose(rng, 30)} {s} {prose(rng, 30)}" for s in short for _ in range(2)]
     got = {r.doc_id: r.text.split() for r in corpus_pipeline.cut_repeated_passages(spark, table(spark, texts), "").collect()}
     assert got == {i: own[1].split() if i == 1 else t.split() for i, t in enumerate(texts)}
+
+
+def test_exact_passages_whose_parts_stand_in_earlier_documents(spark):
+    rng = random.Random(13)
+    passages = [prose(rng, n).split() for n in (51, 55, 70)]
+    texts = [" ".join([prose(rng, 20), *p[a:b], prose(rng, 20)]) for p in passages for a, b in ((0, 30), (20, 50), (len(p) - 30, len(p)))]
+    texts += [" ".join([prose(rng, 20), *p, prose(rng, 20)]) for p in passages for _ in range(2)]
+    found = {(r.doc_id, r.other_id, r.start, r.end) for r in repeated_passages(table(spark, texts)).collect()}
+    assert found == {(10 + 2 * k, 9 + 2 * k, 20, 20 + len(p)) for k, p in enumerate(passages)}
