@@ -35,3 +35,15 @@ def test_exact_passages_whose_parts_stand_in_earlier_documents(spark):
     texts += [" ".join([prose(rng, 20), *p, prose(rng, 20)]) for p in passages for _ in range(2)]
     found = {(r.doc_id, r.other_id, r.start, r.end) for r in repeated_passages(table(spark, texts)).collect()}
     assert found == {(10 + 2 * k, 9 + 2 * k, 20, 20 + len(p)) for k, p in enumerate(passages)}
+
+
+def test_changed_passages_are_found(spark):
+    rng = random.Random(14)
+    for every, least in ((8, 100), (10, 100), (0, 80)):  # 0: each word is changed with a chance of 15 %
+        texts = []
+        for _ in range(100):
+            passage = prose(rng, 60).split()
+            changed = [prose(rng, 1) + "x" if (k % every == every - 1 if every else rng.random() < 0.15) else w for k, w in enumerate(passage)]
+            texts += [" ".join([prose(rng, 30), *p, prose(rng, 30)]) for p in (passage, changed)]
+        found = {(r.doc_id, r.other_id) for r in repeated_passages(table(spark, texts)).collect()}
+        assert found <= {(2 * k + 1, 2 * k) for k in range(100)} and len(found) >= least
