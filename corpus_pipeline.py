@@ -24,8 +24,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of near-duplicates."""
-    return docs.join(near_dedup.near_duplicates(docs).where("not kept").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    """One document of each group of near-duplicates, and one row of each id and text; without an id, one of each text."""
+    return docs.dropDuplicates(["doc_id", "text"]).join(near_dedup.near_duplicates(docs).where("not kept").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
 
 
 def _cut(docs: DataFrame, numbers: DataFrame, is_word) -> DataFrame:

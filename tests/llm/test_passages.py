@@ -47,3 +47,12 @@ def test_changed_passages_are_found(spark):
             texts += [" ".join([prose(rng, 30), *p, prose(rng, 30)]) for p in (passage, changed)]
         found = {(r.doc_id, r.other_id) for r in repeated_passages(table(spark, texts)).collect()}
         assert found <= {(2 * k + 1, 2 * k) for k in range(100)} and len(found) >= least
+
+
+def test_repeated_rows_and_copies_without_an_id_stay_once(spark):
+    rng = random.Random(15)
+    a, b, c = (prose(rng, 60) for _ in range(3))
+    rows = [(1, a), (1, a), (1, b), (None, c), (None, c), (None, None), (None, None)]
+    docs = spark.createDataFrame([(i, t, None, 1, 2, None) for i, t in rows], SCHEMA)
+    got = [(r.doc_id, r.text) for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()]
+    assert len(got) == 4 and set(got) == set(rows)
