@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..config import fresh_folder
-from . import (decontamination, language_id, near_dedup, packing, quality, substring_dedup,
+from . import (centroids, decontamination, language_id, near_dedup, packing, quality, substring_dedup,
                token_counts, token_store, toxicity, url_rules)
 
 
@@ -89,3 +89,12 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
 def shared_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Passages of every document that an earlier document has too."""
     return substring_dedup.repeated_passages(table(spark, folder, "documents"))
+
+
+def clustered_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The cluster of every embedding, with how tight the cluster and the whole clustering are."""
+    assigned, clusters = centroids.cluster_vectors(table(spark, folder, "embeddings"))
+    facts = clusters.select("cluster", F.col("inertia").alias("cluster_inertia"), F.col("total_inertia").alias("inertia"),
+                            centroids.centroid_digest(F.col("centroid")).alias("centroid_sha256"))
+    return assigned.join(F.broadcast(facts), "cluster").select(  # 16 rows
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
