@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ..config import fresh_folder
 from . import (centroids, decontamination, language_id, near_dedup, packing, quality, substring_dedup,
-               token_counts, token_store, toxicity, url_rules)
+               token_alignment, token_counts, token_store, toxicity, url_rules)
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -98,3 +98,13 @@ def clustered_embeddings(spark: SparkSession, folder: str) -> DataFrame:
                             centroids.centroid_digest(F.col("centroid")).alias("centroid_sha256"))
     return assigned.join(F.broadcast(facts), "cluster").select(  # 16 rows
         "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
+
+
+def aligned_tokenizers(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two vocabularies line up in every document, with a digest of the groups they form."""
+    def digest(groups: Column) -> Column:
+        return F.when(groups == "", "").otherwise(F.sha2(groups, 256))
+
+    texts, _ = token_alignment.align_tokens(table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.json"),
+                                            tokenizer_file("piece_bpe_32k.model"), keep_groups=digest)
+    return texts.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", F.col("groups").alias("groups_sha256"))
