@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..config import fresh_folder
-from . import (centroids, decontamination, language_id, near_dedup, packing, quality, substring_dedup,
-               token_alignment, token_counts, token_store, toxicity, url_rules)
+from . import (centroids, decontamination, language_id, near_dedup, packing, personal_data, quality,
+               substring_dedup, token_alignment, token_counts, token_store, toxicity, url_rules)
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -108,3 +108,16 @@ def aligned_tokenizers(spark: SparkSession, folder: str) -> DataFrame:
     texts, _ = token_alignment.align_tokens(table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.json"),
                                             tokenizer_file("piece_bpe_32k.model"), keep_groups=digest)
     return texts.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", F.col("groups").alias("groups_sha256"))
+
+
+def _listed(spans: Column) -> Column:
+    """Spans as kind:start:end, with commas between them."""
+    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
+
+
+def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """How many identifiers of a known form every document has, and where these and those learnt from context stand."""
+    found, _ = personal_data.find_personal_data(table(spark, folder, "documents"))
+    counts = [F.size(F.filter("known", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in personal_data.KINDS]
+    spans = F.flatten(F.array(*[F.array_sort(F.filter(F.concat("known", "learnt"), lambda s: s["kind"] == kind)) for kind in personal_data.KINDS]))
+    return found.select("doc_id", *counts, F.sha2(_listed(F.col("known")), 256).alias("base_sha256"), _listed(spans).alias("spans"))
