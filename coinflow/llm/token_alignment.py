@@ -11,8 +11,9 @@ with inverted bitmaps:
 2. Blocks have different texts, so OR-merging a pair's bitmaps puts them side
    by side, and their popcounts add up: to the pair's number of texts and,
    weighted by plane, to its number of links.
-3. The totals are joined back to the bitmaps, which return them to the texts
-   as scores.  No step holds more than a block of texts.
+3. Each block gets the totals of its pairs, and its bitmaps return them to the
+   texts as scores.  The bitmaps cross the network once, and no step holds
+   more than a block of texts.
 """
 
 from __future__ import annotations
@@ -253,8 +254,7 @@ def align_tokens(docs: DataFrame, byte_bpe_path: str, model_path: str, keep_grou
     groups: Column = F.col("groups")
     encoded = stored(docs.select(id_col, text_col).mapInArrow(encode, f"id {kind}, {ROWS}").withColumn(
         "groups", F.when(F.col("place").isNotNull(), keep_groups(groups) if keep_groups else groups)), "token-pairs")
-    bitmaps = encoded.where("pair is not null").select("block", "pair", "plane", "n", "bits")
-    texts = encoded.where("pair is null").drop("pair", "plane", "n", "bits")
+    bitmaps = encoded.where("pair is not null").select("block", "pair", "plane", "n")
 
     links = F.expr("n * if(plane < 0, 1L, shiftleft(1L, plane))")
     totals = bitmaps.groupBy("pair").agg(F.sum(F.when(F.col("plane") < 0, F.col("n"))).alias("n_texts"), F.sum(links).alias("total"))
@@ -262,24 +262,28 @@ def align_tokens(docs: DataFrame, byte_bpe_path: str, model_path: str, keep_grou
     totals = stored(totals.withColumn("b", F.col("pair") % b_ids), "pair-links")
     most = totals.groupBy("b").agg(F.max("total").alias("most"))
     scored = totals.join(most, "b").select("pair", "total", (F.col("total") == F.col("most")).alias("best"))
-    postings = bitmaps.join(scored, "pair").select(F.col("block").alias("own_block"), "plane", "n", "bits", "total", "best")
+    scores = bitmaps.where("plane < 0").select(F.col("block").alias("own_block"), "pair").join(scored, "pair").select(
+        "own_block", F.col("pair").alias("own_pair"), "total", "best")
     columns = ["n_a", "n_b", "n_groups", "n_links", "groups"]
 
     def score(rows: pa.Table, found: pa.Table) -> pa.Table:
-        size = max(rows.num_rows, 1)
-        best, total = np.zeros(size, np.int64), np.zeros(size, np.int64)
-        if found.num_rows:
-            n, plane = found["n"].to_numpy().astype(np.int64), found["plane"].to_numpy()
-            weight = np.where(plane < 0, 1, 1 << np.maximum(plane, 0).astype(np.int64))
-            place = _places(found["bits"], n)
-            np.add.at(total, place, np.repeat(weight * found["total"].to_numpy(), n))
-            np.add.at(best, place, np.repeat(weight * found["best"].to_numpy(zero_copy_only=False), n))
+        is_text = pc.is_null(rows["pair"])
+        maps, rows = rows.filter(pc.invert(is_text)), rows.filter(is_text)
+        best, total = np.zeros(rows.num_rows, np.int64), np.zeros(rows.num_rows, np.int64)
+        if maps.num_rows:
+            n, plane = maps["n"].to_numpy().astype(np.int64), maps["plane"].to_numpy().astype(np.int64)
+            weight = np.where(plane < 0, 1, 1 << np.maximum(plane, 0))
+            found = found.sort_by("own_pair")
+            at = np.searchsorted(found["own_pair"].to_numpy(), maps["pair"].to_numpy())
+            place = _places(maps["bits"], n)
+            np.add.at(total, place, np.repeat(weight * found["total"].to_numpy()[at], n))
+            np.add.at(best, place, np.repeat(weight * found["best"].to_numpy()[at], n))
         place = rows["place"].to_numpy()
         return pa.table([rows["id"], *[rows[c] for c in columns], pa.array(best[place]), pa.array(total[place])],
                         schema=pa.schema([("id", to_arrow_type(id_type)), *[(c, rows.schema.field(c).type) for c in columns],
                                           ("n_best", pa.int64()), ("count_sum", pa.int64())]))
 
-    text_rows = texts.groupBy("block").cogroup(postings.groupBy("own_block")).applyInArrow(
+    text_rows = encoded.groupBy("block").cogroup(scores.groupBy("own_block")).applyInArrow(
         score, f"id {kind}, n_a long, n_b long, n_groups long, n_links long, groups string, n_best long, count_sum long")
     pairs = totals.select(F.floor(F.col("pair") / b_ids).alias("a"), "b", "n_texts", F.col("total").alias("n_links"))
     return text_rows.withColumnRenamed("id", id_col), pairs
