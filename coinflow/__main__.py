@@ -7,6 +7,8 @@
     python -m coinflow index-feeds-live --feeds /feeds --out /out/live
     python -m coinflow index-feeds-live --servers broker:9092 --every "1 minute" --out /out/live
 
+    python -m coinflow search-index-live --servers broker:9092 --endpoint http://search:9200 --out /out/service
+
 Run it with ``python -m coinflow`` where ``pyspark`` can start a session, or
 give this file to ``spark-submit``; ``--master`` is only for local runs.
 """
@@ -18,7 +20,8 @@ import json
 import sys
 
 from coinflow.config import build_session
-from coinflow.schemas import BLOCK, RATE, TRANSACTION
+from coinflow.schemas import BLOCK, FEEDS, RATE, TRANSACTION
+from coinflow.sources.feeds import TOPICS, broker_feeds, feed_path
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -35,16 +38,21 @@ def _parser() -> argparse.ArgumentParser:
     batch.add_argument("--params", default="{}", help="default request parameters, as JSON")
 
     live = sub.add_parser("index-feeds-live", help="the same job on feed streams")
-    source = live.add_mutually_exclusive_group(required=True)
-    source.add_argument("--feeds", help="folder holding the tables tx_feed, rate_feed and block_feed")
-    source.add_argument("--servers", help="addresses of the broker that has the three topics")
-    live.add_argument("--topics", nargs=3, metavar=("TX", "RATES", "BLOCKS"), default=["tx_feed", "rate_feed", "block_feed"],
-                      help="names of the topics")
     live.add_argument("--every", help='run until stopped, with a batch at this interval, such as "1 minute"')
-    live.add_argument("--out", required=True, help="folder for outputs and checkpoints")
-    live.add_argument("--delay", default="10 minutes", help="lateness delay")
+    service = sub.add_parser("search-index-live", help="keep a search index current, until stopped")
+    service.add_argument("--every", default="1 minute", help="interval between batches")
+    service.add_argument("--endpoint", help="address of the search service; without it, requests are only kept as bulk files")
+    service.add_argument("--until-used-up", action="store_true", help="end when the input is used up")
+    for q in (live, service):
+        source = q.add_mutually_exclusive_group(required=True)
+        source.add_argument("--feeds", help="folder holding the tables tx_feed, rate_feed and block_feed")
+        source.add_argument("--servers", help="addresses of the broker that has the three topics")
+        q.add_argument("--topics", nargs=3, metavar=("TX", "RATES", "BLOCKS"), default=list(TOPICS.values()),
+                       help="names of the topics")
+        q.add_argument("--out", required=True, help="folder for outputs and checkpoints")
+        q.add_argument("--delay", default="10 minutes", help="lateness delay")
 
-    for q in (batch, live):
+    for q in (batch, live, service):
         q.add_argument("--master", default=None, help="Spark master for a local run")
         q.add_argument("--shuffle-partitions", type=int, default=200)
     return p
@@ -60,12 +68,15 @@ def main(argv: list[str] | None = None) -> int:
             feed_paths={TRANSACTION: args.tx, RATE: args.rates, BLOCK: args.blocks})
         print(json.dumps({"actions": written.count()}))
     else:
-        from coinflow.sources.feeds import KafkaTopic, feed_path
-        from coinflow.streaming import index_stream
-        feeds = {feed: KafkaTopic(args.servers, topic) if args.servers else feed_path(args.feeds, feed)
-                 for feed, topic in zip((TRANSACTION, RATE, BLOCK), args.topics)}
+        feeds = (broker_feeds(args.servers, dict(zip(FEEDS, args.topics))) if args.servers
+                 else {feed: feed_path(args.feeds, feed) for feed in FEEDS})
         trigger = {"processingTime": args.every} if args.every else None
-        written = index_stream.run(spark, feeds, args.out, args.delay, trigger=trigger)
+        if args.command == "index-feeds-live":
+            from coinflow.streaming import index_stream
+            written = index_stream.run(spark, feeds, args.out, args.delay, trigger=trigger)
+        else:
+            from coinflow.streaming import search_service
+            written = search_service.serve(spark, feeds, args.out, not args.until_used_up, args.endpoint, delay=args.delay, trigger=trigger)
         print(json.dumps({"actions": written.count()}))
     return 0
 

@@ -36,6 +36,14 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(_fs(spark, p).exists(p))
 
 
+def folder_values(spark: SparkSession, path: str, column: str) -> list[int]:
+    """The whole numbers by which the table at ``path`` is partitioned, ascending; none if there is no table."""
+    p = _path(spark, path)
+    fs = _fs(spark, p)
+    names = [status.getPath().getName() for status in fs.listStatus(p)] if fs.exists(p) else []
+    return sorted(int(name.split("=")[1]) for name in names if name.startswith(f"{column}=") and name[-1].isdigit())
+
+
 def committed_versions(spark: SparkSession, root: str) -> list[int]:
     """Version numbers under ``root`` that committed, ascending."""
     p = _path(spark, root)

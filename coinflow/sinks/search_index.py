@@ -108,8 +108,9 @@ def spool_actions(actions: DataFrame, folder: str, default_params: dict | None =
     return folder
 
 
-def read_spool(spark, folder: str) -> DataFrame:
-    """The spooled bulk requests as ``index, type, id, document, params`` rows.
+def read_spool(spark, folder: str, keep: Iterable[str] = ()) -> DataFrame:
+    """The spooled bulk requests as ``index, type, id, document, params`` rows,
+    and the columns ``keep`` that the folder is partitioned by.
 
     Each file is read whole (files are capped in size when written) and its
     lines are paired by position: action line, then document line.
@@ -120,12 +121,13 @@ def read_spool(spark, folder: str) -> DataFrame:
     pairs = F.transform(
         F.sequence(F.lit(0), (F.size(lines) / 2).cast("int") - 1),
         lambda i: F.struct(lines[i * 2].alias("meta"), lines[i * 2 + 1].alias("document")))
-    rows = files.select(F.explode(pairs).alias("p")).select(
+    rows = files.select(*keep, F.explode(pairs).alias("p")).select(
+        *keep,
         F.from_json("p.meta", "struct<index: map<string,string>>").getField("index").alias("m"),
         F.col("p.document").alias("document"))
     reserved = F.array(F.lit("_index"), F.lit("_type"), F.lit("_id"))
     return rows.select(
-        F.col("m")["_index"].alias("index"), F.col("m")["_type"].alias("type"),
+        *keep, F.col("m")["_index"].alias("index"), F.col("m")["_type"].alias("type"),
         F.col("m")["_id"].alias("id"), "document",
         F.map_filter("m", lambda k, v: ~F.array_contains(reserved, k)).alias("params"))
 

@@ -13,7 +13,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coinflow.schemas import ENVELOPE, ENVELOPE_COLUMNS, FEED_TABLES
+from coinflow.schemas import BLOCK, ENVELOPE, ENVELOPE_COLUMNS, FEED_TABLES, RATE, TRANSACTION
 
 
 def feed_path(base: str, feed: str) -> str:
@@ -55,6 +55,14 @@ class KafkaTopic:
 
 FeedSource = str | KafkaTopic
 
+# Names of the broker's topics, by feed tag.
+TOPICS = {TRANSACTION: "bitcoin-transaction", RATE: "bitcoin-rate", BLOCK: "bitcoin-block"}
+
+
+def broker_feeds(servers: str, topics: Mapping[str, str] = TOPICS) -> dict[str, KafkaTopic]:
+    """The three feeds as topics of one broker."""
+    return {feed: KafkaTopic(servers, topics[feed]) for feed in TOPICS}
+
 
 def stream_feed(spark: SparkSession, source: FeedSource, max_files_per_trigger: int | None = None,
                 with_key: bool = False) -> DataFrame:

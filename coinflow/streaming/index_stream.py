@@ -22,12 +22,13 @@ from coinflow.config import WINDOW
 from coinflow.operators import decode, documents, windows
 from coinflow.schemas import BLOCK, RATE, TRANSACTION
 from coinflow.sources.feeds import FeedSource
-from coinflow.streaming import live, window_stats
+from coinflow.streaming import block_values, live, window_stats
 
 ACTION_COLUMNS = ("index", "type", "id", "document", "params")
+_ACTION = "index string, type string, id string, document string, params map<string,string>"
 
 
-def _tx_actions(stats: DataFrame) -> DataFrame:
+def transaction_actions(stats: DataFrame) -> DataFrame:
     return documents.transaction_documents(stats).select(
         "index", "type",
         documents.document_id(documents.TRANSACTIONS_INDEX,
@@ -35,15 +36,16 @@ def _tx_actions(stats: DataFrame) -> DataFrame:
         "document", documents.params_column().alias("params"), "window_start")
 
 
-def _block_actions(valued: DataFrame) -> DataFrame:
-    return documents.block_documents(valued).select(
-        "index", "type",
-        documents.document_id(documents.BLOCKS_INDEX, F.col("partition_id"),
-                              F.col("seq")).alias("id"),
-        "document", documents.params_column().alias("params"))
+def block_actions(valued: DataFrame) -> DataFrame:
+    """Actions of valued blocks, with the record and the hour by which they are stored."""
+    return valued.select(
+        F.lit(documents.BLOCKS_INDEX).alias("index"), F.lit(documents.BLOCK_TYPE).alias("type"),
+        documents.document_id(documents.BLOCKS_INDEX, F.col("partition_id"), F.col("seq")).alias("id"),
+        documents.to_document(documents.BLOCK_FIELDS).alias("document"), documents.params_column().alias("params"),
+        "partition_id", "seq", "hour")
 
 
-def _rate_actions(rates: DataFrame) -> DataFrame:
+def rate_actions(rates: DataFrame) -> DataFrame:
     return documents.rate_documents(rates).select(
         "index", "type",
         documents.document_id(documents.RATES_INDEX, F.col("partition_id"),
@@ -61,11 +63,11 @@ def begin(spark: SparkSession, feeds: dict[str, FeedSource], out: str, delay: st
     return [
         live.begin_transaction_stats(
             spark, feeds[TRANSACTION], feeds[RATE], f"{actions}/transactions", f"{ck}/transactions", delay,
-            max_files_per_trigger=max_files_per_trigger, project=_tx_actions, trigger=trigger),
+            max_files_per_trigger=max_files_per_trigger, project=transaction_actions, trigger=trigger),
         live.begin_block_stats(
             spark, feeds[BLOCK], feeds[RATE], f"{actions}/blocks", f"{ck}/blocks",
-            max_files_per_trigger=max_files_per_trigger, project=_block_actions, trigger=trigger),
-        live.begin(_rate_actions(rates).writeStream.format("parquet"), f"{ck}/rates", f"{actions}/rates", trigger),
+            max_files_per_trigger=max_files_per_trigger, project=block_actions, trigger=trigger),
+        live.begin(rate_actions(rates).writeStream.format("parquet"), f"{ck}/rates", f"{actions}/rates", trigger),
         *live.begin_feed_rejects(spark, feeds, f"{out}/rejects", f"{ck}/rejects", max_files_per_trigger, trigger),
     ]
 
@@ -78,14 +80,18 @@ def run(spark: SparkSession, feeds: dict[str, FeedSource], out: str, delay: str
     such as ``{"processingTime": "1 minute"}`` it runs until it is stopped.
     """
     live.wait(begin(spark, feeds, out, delay, max_files_per_trigger, trigger))
-    window_stats.flush(spark, f"{out}/actions/transactions", WINDOW, _tx_actions)
+    window_stats.flush(spark, f"{out}/actions/transactions", WINDOW, transaction_actions)
     return read_actions(spark, f"{out}/actions")
 
 
 def read_actions(spark: SparkSession, actions: str) -> DataFrame:
     """The actions of the three indices, one row per id."""
-    schema = _tx_actions(spark.createDataFrame([], windows.STATS_SCHEMA)).schema.toDDL()
+    schema = transaction_actions(spark.createDataFrame([], windows.STATS_SCHEMA)).schema.toDDL()
     tx = window_stats.read_windows(spark, f"{actions}/transactions", schema).select(*ACTION_COLUMNS)
-    blocks = spark.read.parquet(f"{actions}/blocks").select(*ACTION_COLUMNS)
+    blocks = block_values.read_blocks(spark, f"{actions}/blocks", f"{_ACTION}, partition_id int, seq long").select(*ACTION_COLUMNS)
     rates = spark.read.parquet(f"{actions}/rates").select(*ACTION_COLUMNS)
     return tx.unionByName(blocks).unionByName(rates)
+
+
+def no_actions(spark: SparkSession) -> DataFrame:
+    return spark.createDataFrame([], _ACTION)

@@ -73,3 +73,11 @@ def transaction_activity_sessions_stream(spark: SparkSession, base: str,
     out = _folder(spark, "activity-sessions-stream", out)
     return live.activity_sessions_stream(spark, feed_path(base, TRANSACTION), f"{out}/table",
                                          f"{out}/checkpoint")
+
+
+def search_index_stream(spark: SparkSession, base: str, out: str | None = None, endpoint: str | None = None,
+                        until_stopped: bool = False, delay: str = live.DEFAULT_DELAY) -> DataFrame:
+    """Keep the search index current from the folder's feeds; the last request for each id."""
+    from coinflow.streaming import search_service
+    out = _folder(spark, "search-index-stream", out)
+    return search_service.serve(spark, {f: feed_path(base, f) for f in FEEDS}, out, until_stopped, endpoint, delay=delay)

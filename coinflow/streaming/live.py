@@ -9,28 +9,23 @@ same micro-batch:
   replay repeats, for outputs that need a batch plan per micro-batch.
 
 A feed is a path or a ``KafkaTopic``.  Transforms are the batch operators; only
-the stateful steps differ (``dropDuplicates``, ``applyInPandasWithState``).
+the stateful steps differ.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.query import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from coinflow.config import WINDOW
 from coinflow.operators import decode, sequences, windows
 from coinflow.plans.tables import path_exists
-from coinflow.schemas import BLOCK, RATE, TRANSACTION
+from coinflow.schemas import BLOCK_STATS_COLUMNS, RATE, TRANSACTION
 from coinflow.sources.feeds import FeedSource, stream_feed
-from coinflow.streaming import window_stats
+from coinflow.streaming import block_values, window_stats
 
 DEFAULT_DELAY = "10 minutes"
-DEFAULT_SHARDS = 8
 
 
 def begin(writer, checkpoint: str, path: str | None = None, trigger: dict | None = None) -> StreamingQuery:
@@ -63,11 +58,11 @@ def parsed_stream(spark: SparkSession, source: FeedSource, feed: str,
 
 def begin_transaction_stats(spark: SparkSession, tx: FeedSource, rates: FeedSource, out: str, checkpoint: str,
                             delay: str = DEFAULT_DELAY, length: str = WINDOW, max_files_per_trigger: int | None = None,
-                            project=None, trigger: dict | None = None) -> StreamingQuery:
+                            project=None, trigger: dict | None = None, deliver=None) -> StreamingQuery:
     """Start the live window statistics; ``window_stats`` tells how they work."""
     parsed = windows.parsed_union(stream_feed(spark, tx, max_files_per_trigger),
                                   stream_feed(spark, rates, max_files_per_trigger))
-    write = window_stats.batch_writer(spark, out, delay, length, project or _unchanged)
+    write = window_stats.batch_writer(spark, out, delay, length, project or _unchanged, deliver)
     return begin(parsed.writeStream.foreachBatch(write), checkpoint, trigger=trigger)
 
 
@@ -92,78 +87,30 @@ def _unchanged(rows: DataFrame) -> DataFrame:
 
 # ------------------------------------------------------------ block valuation
 
-_BLOCK_STATE = "times array<long>, rates array<double>"
-_HOUR = 3_600_000_000
 _BLOCK_OUT = ("partition_id int, seq long, foundBy string, block_reward double, "
               "block_reward_euro double, block_timestamp string")
 
 
-def _value_blocks(key, chunks: Iterator[pd.DataFrame], state: GroupState):
-    """One shard's blocks, each at the last known rate that arrived no later than it.
-
-    The state holds the last rate of every hour with its arrival time in
-    microseconds, so a block that is read late still finds an earlier rate.
-    """
-    rows = pd.concat(list(chunks), ignore_index=True)
-    rows["time"] = rows["arrival_ts"].astype("datetime64[us]").astype("int64")
-    times, rates = state.get if state.exists else ([], [])
-    known = pd.DataFrame({"time": pd.Series(times, dtype="int64"), "rate": pd.Series(rates, dtype="float64"),
-                          "kind": 0, "partition_id": -1, "seq": -1})
-    rows = pd.concat([known, rows], ignore_index=True)
-    rows = rows.sort_values(["time", "kind", "partition_id", "seq"], kind="stable")
-    held = rows["rate"].where(rows["kind"] == 0).ffill().fillna(0.0)
-    hourly = rows[rows["kind"] == 0].groupby(rows["time"] // _HOUR).last()
-    state.update((hourly["time"].tolist(), hourly["rate"].tolist()))
-    blocks = rows[rows["kind"] == 1]
-    out = pd.DataFrame({
-        "partition_id": blocks["partition_id"].astype("int32"),
-        "seq": blocks["seq"].astype("int64"),
-        "foundBy": blocks["foundBy"],
-        "block_reward": blocks["block_reward"],
-        "block_reward_euro": held[blocks.index] * blocks["block_reward"],
-        "block_timestamp": blocks["block_timestamp"],
-    })
-    yield out
-
-
-def block_stats_live(blocks: DataFrame, rates: DataFrame, shards: int = DEFAULT_SHARDS
-                     ) -> DataFrame:
-    """Blocks valued at the last rate read before them, held in checkpointed state.
-
-    Each block goes to one of ``shards`` groups by a hash of its record id;
-    every rate goes to all of them, so each group holds the latest rate.
-    The shard count is fixed for the life of a checkpoint.
-    """
-    b = blocks.select(
-        F.pmod(F.xxhash64("partition_id", "seq"), F.lit(shards)).cast("int").alias("shard"),
-        F.lit(1).alias("kind"), "partition_id", "seq", "arrival_ts", "foundBy",
-        "block_reward", "block_timestamp", F.lit(None).cast("double").alias("rate"))
-    r = rates.select(
-        F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("shard"),
-        F.lit(0).alias("kind"), "partition_id", "seq", "arrival_ts",
-        F.lit(None).cast("string").alias("foundBy"), F.lit(None).cast("double").alias("block_reward"),
-        F.lit(None).cast("string").alias("block_timestamp"), "rate")
-    return b.unionByName(r).groupBy("shard").applyInPandasWithState(
-        _value_blocks, _BLOCK_OUT, _BLOCK_STATE, "append", GroupStateTimeout.NoTimeout)
+def _block_rows(valued: DataFrame) -> DataFrame:
+    return valued.select(*BLOCK_STATS_COLUMNS, "hour")
 
 
 def begin_block_stats(spark: SparkSession, blocks: FeedSource, rates: FeedSource, out: str, checkpoint: str,
-                      shards: int = DEFAULT_SHARDS, max_files_per_trigger: int | None = None, project=None,
-                      trigger: dict | None = None) -> StreamingQuery:
-    """Start the live block valuation; ``project`` formats its rows."""
-    found = (parsed_stream(spark, blocks, BLOCK, max_files_per_trigger).dropDuplicates(["partition_id", "seq"])
-             .where(F.col("code") == decode.ACCEPTED))
-    known = parsed_stream(spark, rates, RATE, max_files_per_trigger).where(F.col("code") == decode.ACCEPTED)
-    rows = (project or _unchanged)(block_stats_live(found, known, shards))
-    return begin(rows.writeStream.format("parquet").outputMode("append"), checkpoint, out, trigger)
+                      max_files_per_trigger: int | None = None, project=None, trigger: dict | None = None,
+                      deliver=None) -> StreamingQuery:
+    """Start the live block valuation; ``block_values`` tells how it works."""
+    parsed = block_values.parsed_union(stream_feed(spark, blocks, max_files_per_trigger),
+                                       stream_feed(spark, rates, max_files_per_trigger))
+    write = block_values.batch_writer(out, project or _block_rows, deliver)
+    return begin(parsed.writeStream.foreachBatch(write), checkpoint, trigger=trigger)
 
 
 def block_stats_stream(spark: SparkSession, blocks: FeedSource, rates: FeedSource, out: str,
-                       checkpoint: str, shards: int = DEFAULT_SHARDS,
-                       max_files_per_trigger: int | None = None, trigger: dict | None = None) -> DataFrame:
+                       checkpoint: str, max_files_per_trigger: int | None = None,
+                       trigger: dict | None = None) -> DataFrame:
     """Run the live block valuation and return its table."""
-    wait([begin_block_stats(spark, blocks, rates, out, checkpoint, shards, max_files_per_trigger, trigger=trigger)])
-    return spark.read.schema(_BLOCK_OUT).parquet(out)
+    wait([begin_block_stats(spark, blocks, rates, out, checkpoint, max_files_per_trigger, trigger=trigger)])
+    return block_values.read_blocks(spark, out, _BLOCK_OUT)
 
 
 # ------------------------------------------------------------ rejects and landing

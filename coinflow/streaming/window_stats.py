@@ -46,18 +46,27 @@ def _last_state(spark: SparkSession, out: str, batch_id: int) -> tuple[dict, set
 
 
 def _write_windows(spark: SparkSession, out: str, starts: Iterable[int], length: str, shape: Callable,
-                   version: int) -> None:
-    """Compute windows from their stored records and append them as ``version``."""
+                   version: int, deliver: Callable | None = None) -> None:
+    """Compute windows from their stored records, deliver them if asked, and append them as ``version``."""
     starts = sorted(starts)
     folders = [f"{out}/records/hour={hour}" for hour in sorted({start // HOUR for start in starts})]
     wanted = spark.createDataFrame([(start,) for start in starts], "start long")
     rows = spark.read.schema(_RECORDS).parquet(*folders).join(wanted, "start", "left_semi").drop("start")
     stats = windows.stats_from_parts(windows.window_parts_from_parsed(rows, length))
-    shape(stats).withColumn("version", F.lit(version).cast("long")).write.mode("append").parquet(f"{out}/windows")
+    rows = shape(stats)
+    if deliver:
+        rows = rows.persist()
+        deliver(rows, version)
+    rows.withColumn("version", F.lit(version).cast("long")).write.mode("append").parquet(f"{out}/windows")
+    rows.unpersist()
 
 
-def batch_writer(spark: SparkSession, out: str, delay: str, length: str, shape: Callable) -> Callable:
-    """The function that takes each micro-batch of ``windows.parsed_union`` rows."""
+def batch_writer(spark: SparkSession, out: str, delay: str, length: str, shape: Callable,
+                 deliver: Callable[[DataFrame, int], None] | None = None) -> Callable:
+    """The function that takes each micro-batch of ``windows.parsed_union`` rows.
+
+    ``deliver`` gets the rows of every window that closes or changes, with the batch's number.
+    """
     delay_us, length_us = _micros(spark, delay), _micros(spark, length)
 
     def process(batch: DataFrame, batch_id: int) -> None:
@@ -88,7 +97,7 @@ def batch_writer(spark: SparkSession, out: str, delay: str, length: str, shape:
             passed = min(last for _, last in progress.values()) - delay_us
             due = {first for first in still_open if first + length_us <= passed}
         if due:
-            _write_windows(session, out, due, length, shape, batch_id)
+            _write_windows(session, out, due, length, shape, batch_id, deliver)
         state = ([(*key, *value) for key, value in progress.items()], sorted(still_open - due))
         session.createDataFrame([state], _STATE).coalesce(1).write.mode("append").parquet(f"{out}/state/batch={batch_id}")
         batch.unpersist()
@@ -96,7 +105,7 @@ def batch_writer(spark: SparkSession, out: str, delay: str, length: str, shape:
     return process
 
 
-def flush(spark: SparkSession, out: str, length: str, shape: Callable) -> None:
+def flush(spark: SparkSession, out: str, length: str, shape: Callable, deliver: Callable | None = None) -> None:
     """At the end of the input: results for the windows that are still open.
 
     They stay open, so a later run can complete them.
@@ -105,7 +114,7 @@ def flush(spark: SparkSession, out: str, length: str, shape: Callable) -> None:
         batch_id = spark.read.schema(f"{_STATE}, batch long").parquet(f"{out}/state").agg(F.max("batch")).first()[0]
         still_open = _last_state(spark, out, batch_id)[1]
         if still_open:
-            _write_windows(spark, out, still_open, length, shape, batch_id)
+            _write_windows(spark, out, still_open, length, shape, batch_id, deliver)
 
 
 def read_windows(spark: SparkSession, out: str, schema: str) -> DataFrame:

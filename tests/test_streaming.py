@@ -6,6 +6,7 @@ resumes from its checkpoint.
 """
 
 import datetime as dt
+import json
 import os
 
 import pyarrow.compute as pc
@@ -15,7 +16,8 @@ import pytest
 from coinflow.plans import jobs
 from coinflow.schemas import FEED_TABLES
 from coinflow.sources.feeds import KafkaTopic, kafka_feed
-from coinflow.streaming import index_stream, live, window_stats
+from coinflow.streaming import index_stream, live, search_service, window_stats
+from tests.test_search_sink import Recorder
 
 PARTS = 4
 
@@ -203,20 +205,6 @@ def test_late_record_is_dropped_and_end_of_input_is_flushed(spark, tmp_path):
     assert got["00:20"].nb_transaction == 2 and got["00:20"].transaction_total_amount_euro == 60.0
 
 
-def test_block_valuation_does_not_depend_on_shard_count(spark, sliced, tmp_path):
-    base, folder, slices = sliced
-    _deliver(folder, slices, PARTS)
-    feeds = {f: f"{folder}/live/{f}" for f in slices}
-    results = []
-    for shards in (1, 5):
-        out = str(tmp_path / f"s{shards}")
-        results.append(live.block_stats_stream(spark, feeds["block"], feeds["rate"], f"{out}/t",
-                                               f"{out}/ck", shards=shards,
-                                               max_files_per_trigger=1))
-    assert _same(results[0], results[1])
-    assert _same(results[1], jobs.block_stats(spark, base))
-
-
 def test_late_block_never_takes_a_later_rate(spark, tmp_path):
     """Made-up records: two rates, then across a restart a block from between them."""
     schema = "partition_id int, seq long, arrival_ts timestamp, msg_key string, value string"
@@ -232,5 +220,44 @@ def test_late_block_never_takes_a_later_rate(spark, tmp_path):
     deliver("block", [block(0, 13)])
     run = lambda: live.block_stats_stream(spark, f"{tmp_path}/block", f"{tmp_path}/rate", f"{tmp_path}/out", f"{tmp_path}/ck")
     run()
-    deliver("block", [block(1, 11), block(2, 9)])
-    assert {r.seq: r.block_reward_euro for r in run().collect()} == {0: 600.0, 1: 200.0, 2: 0.0}
+    deliver("block", [block(1, 11), block(2, 9), block(0, 13)])
+    assert sorted((r.seq, r.block_reward_euro) for r in run().collect()) == [(0, 600.0), (1, 200.0), (2, 0.0)]
+
+
+def test_blocks_keep_their_rate_when_the_clocks_go_back(spark, tmp_path):
+    """Made-up records: a rate, and a block 40 minutes later, in the hour that New York repeats in autumn."""
+    at = dt.datetime(2026, 11, 1, 5, 40, tzinfo=dt.timezone.utc)
+    schema = "partition_id int, seq long, arrival_ts timestamp, msg_key string, value string"
+    spark.createDataFrame([(0, 0, at, None, '{"rate": 100.0, "timestamp": "t"}')], schema).write.parquet(f"{tmp_path}/rate")
+    spark.createDataFrame([(0, 0, at + dt.timedelta(minutes=40), None,
+                            '{"block_reward": 2.0, "block_found_by": "a", "block_timestamp": "t"}')], schema).write.parquet(f"{tmp_path}/block")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        rows = live.block_stats_stream(spark, f"{tmp_path}/block", f"{tmp_path}/rate", f"{tmp_path}/out", f"{tmp_path}/ck").collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert [r.block_reward_euro for r in rows] == [200.0]
+
+
+def test_search_service_across_a_restart(spark, sliced, tmp_path):
+    """Requests go to a recording transport (no network), and no id is missing or new after the second run."""
+    base, _, slices = sliced
+    folder, sent = str(tmp_path), tmp_path / "sent"
+    sent.mkdir()
+    feeds = {f: f"{folder}/live/{f}" for f in slices}
+    for upto in (2, PARTS):
+        _deliver(folder, slices, upto)
+        got = search_service.serve(spark, feeds, f"{folder}/out", until_stopped=False, make_transport=Recorder(str(sent)),
+                                   max_files_per_trigger=1)
+    columns = ["index", "type", "id", "document"]
+    want = jobs.index_actions(spark, base)
+    assert _same(got.select(columns), want.select(columns))
+    posted = {json.loads(line)["index"]["_id"] for file in sent.iterdir() for line in file.read_text().splitlines()[::2]}
+    assert posted == {r.id for r in want.select("id").collect()}
+    assert _same(live.read_rejects(spark, f"{folder}/out/rejects"), jobs.feed_rejects(spark, base))
+    # Without an end of the input, the service goes on until its queries are stopped.
+    running = search_service.begin(spark, feeds, f"{folder}/out", trigger={"processingTime": "1 second"})
+    assert not running[0].awaitTermination(3) and all(query.isActive for query in running)
+    for query in running:
+        query.stop()
+    assert _same(search_service.last_requests(spark, f"{folder}/out/requests").select(columns), want.select(columns))
