@@ -57,16 +57,17 @@ def last_value(obj: Column, key: str) -> Column:
                   F.element_at(F.map_values(obj), (F.size(keys) - from_end + F.lit(1)).cast("int")))
 
 
-def _is(typed: Column, *kinds: str) -> Column:
+def is_json_type(typed: Column, *kinds: str) -> Column:
+    """Whether a variant is of one of the kinds, named as in its schema."""
     return F.regexp_extract(F.schema_of_variant(typed), "^[A-Z]+", 0).isin(*kinds)
 
 
 def number_value(obj: Column, typed: Column, key: str) -> Column:
     """The key's last value as a double when it is a JSON number, else null."""
     number = F.try_variant_get(typed, "$", "double")
-    return F.when(_is(typed, "BIGINT", "DECIMAL", "DOUBLE") & (last_value(obj, key).try_cast("double") == number), number)
+    return F.when(is_json_type(typed, "BIGINT", "DECIMAL", "DOUBLE") & (last_value(obj, key).try_cast("double") == number), number)
 
 
 def text_value(obj: Column, typed: Column, key: str) -> Column:
     """The key's last value as text; a fraction is written without an exponent."""
-    return F.when(_is(typed, "DECIMAL"), F.try_variant_get(typed, "$", "string")).otherwise(last_value(obj, key))
+    return F.when(is_json_type(typed, "DECIMAL"), F.try_variant_get(typed, "$", "string")).otherwise(last_value(obj, key))

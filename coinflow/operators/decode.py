@@ -90,9 +90,10 @@ def reason_name(code: Column) -> Column:
     return F.when(code > ACCEPTED, F.element_at(F.array(*[F.lit(n) for n in names[1:]]), code))
 
 
-def parse_records(records: DataFrame, feed: str) -> DataFrame:
+def parse_records(records: DataFrame, feed: str, extra: tuple[str, ...] = ()) -> DataFrame:
     """Envelope, typed fields, ``code`` and, for rejected messages only, the
-    raw ``value``.  Copies are not merged.
+    raw ``value``.  Copies are not merged.  ``extra`` names further keys of the
+    message, whose text is added under their names.
 
     The two parses are projected as columns first and everything else reads
     those columns: expressions that use the parse inside a conditional branch
@@ -112,6 +113,7 @@ def parse_records(records: DataFrame, feed: str) -> DataFrame:
         *_fields(feed, obj, F.when(code == ACCEPTED, number), text_value(obj, F.col("_typed")[time_key], time_key)),
         code.alias("code"),
         F.when(code != ACCEPTED, F.col("value")).alias("value"),
+        *[last_value(obj, key).alias(key) for key in extra],
     )
 
 

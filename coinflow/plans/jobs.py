@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coinflow.config import WINDOW, fresh_folder
-from coinflow.operators import asof, blocks, decode, documents, reports, sequences, windows
+from coinflow.operators import (asof, blocks, decode, documents, receipts, reports, sequences, traffic,
+                                windows)
 from coinflow.plans import inputs, tables
 from coinflow.schemas import BLOCK, FEEDS, RATE, TRANSACTION
 
@@ -210,6 +211,13 @@ def block_intervals(spark: SparkSession, base: str) -> DataFrame:
     return sequences.block_intervals(blocks.block_dedup(inputs.blocks(spark, base)))
 
 
+def traffic_between_blocks(spark: SparkSession, base: str) -> DataFrame:
+    """Per distinct block: the transactions that arrived since the block before it."""
+    return traffic.traffic_between_blocks(
+        inputs.transactions(spark, base), blocks.block_dedup(inputs.blocks(spark, base)), inputs.rates(spark, base),
+        times=inputs.records(spark, base, TRANSACTION))
+
+
 # ---------------------------------------------------------------- documents
 
 
@@ -325,6 +333,11 @@ def window_stats_upsert(spark: SparkSession, base: str, start: str | None = None
     return upserts.merge_window_stats(spark, tx, rates, start, end, path)
 
 
+def address_receipts(spark: SparkSession, base: str) -> DataFrame:
+    """Per receiving address: transactions, payments, and the sum in BTC and in euros."""
+    return receipts.address_receipts(inputs.records(spark, base, TRANSACTION), inputs.rates(spark, base))
+
+
 def rebroadcast_hashes(spark: SparkSession, base: str) -> DataFrame:
     return reports.rebroadcast_hashes(inputs.transactions(spark, base))
 

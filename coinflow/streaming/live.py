@@ -21,7 +21,7 @@ from pyspark.sql.streaming.query import StreamingQuery
 from coinflow.config import WINDOW
 from coinflow.operators import decode, sequences, windows
 from coinflow.plans.tables import path_exists
-from coinflow.schemas import BLOCK_STATS_COLUMNS, RATE, TRANSACTION
+from coinflow.schemas import BLOCK_STATS_COLUMNS, TRANSACTION
 from coinflow.sources.feeds import FeedSource, stream_feed
 from coinflow.streaming import block_values, window_stats
 
