@@ -15,7 +15,6 @@ from dataclasses import dataclass, field
 from zlib import crc32
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
@@ -138,20 +137,21 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, length: int = 4096, end
         columns = zip(*rows) if rows else [[]] * 9
         return pa.RecordBatch.from_arrays([pa.array(list(c), k) for c, k in zip(columns, kinds)], names)
 
-    def merge(group: pd.DataFrame) -> pd.DataFrame:
-        group = group.sort_values(["part", "place"])
-        number, packer, rows = -1 - (int(group["part"].iloc[0]) // MERGED_TOGETHER << 32), Packer(length, 1), []
-        for row in group.itertuples():
-            for full in packer.add(row.doc_id, row.start, row.doc_tokens, np.frombuffer(row.ids, "<u4")):
+    def merge(group: pa.Table) -> pa.Table:
+        group = group.sort_by([("part", "ascending"), ("place", "ascending")])
+        number, packer, rows = -1 - (group["part"][0].as_py() // MERGED_TOGETHER << 32), Packer(length, 1), []
+        for doc_id, start, doc_tokens, ids in zip(*(group[c].to_pylist() for c in ("doc_id", "start", "doc_tokens", "ids"))):
+            for full in packer.add(doc_id, start, doc_tokens, np.frombuffer(ids, "<u4")):
                 rows.extend(_rows(full, number))
                 number -= 1
         for last in _powers_of_two(list(packer.left()), sum(packer.filled)):
             rows.extend(_rows(last, number))
             number -= 1
-        return pd.DataFrame(rows, columns=["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"])
+        batch = _batch([(*row, None, None) for row in rows], group.schema.field("doc_id").type)
+        return pa.Table.from_batches([batch]).drop_columns(["part", "ids"])
 
     packed = stored(docs.select(F.col(id_col).alias("doc_id"), text_col).mapInArrow(pack, schema), "packed")
     full = packed.where("part is null").drop("part", "ids")
     merged = (packed.where("part is not null").withColumn("place", F.monotonically_increasing_id())
-              .groupBy(F.floor(F.col("part") / MERGED_TOGETHER)).applyInPandas(merge, f"doc_id {id_type}, {PIECE}"))
+              .groupBy(F.floor(F.col("part") / MERGED_TOGETHER)).applyInArrow(merge, f"doc_id {id_type}, {PIECE}"))
     return full.unionByName(merged).withColumnRenamed("doc_id", id_col)

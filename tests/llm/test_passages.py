@@ -56,3 +56,14 @@ def test_repeated_rows_and_copies_without_an_id_stay_once(spark):
     docs = spark.createDataFrame([(i, t, None, 1, 2, None) for i, t in rows], SCHEMA)
     got = [(r.doc_id, r.text) for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()]
     assert len(got) == 4 and set(got) == set(rows)
+
+
+def test_benchmark_text_is_cut_from_the_row_that_has_it(spark, tmp_path):
+    rng = random.Random(16)
+    item, clean = prose(rng, 12), prose(rng, 20)
+    spark.createDataFrame([("a", item)], "item_id string, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    rows = [(1, f"own {item} words"), (1, clean), (None, f"{item} left"), (2, item), (3, None)]
+    docs = spark.createDataFrame([(i, t, 0, "x") for i, t in rows], "doc_id long, text string, n_chars int, cut string")
+    got = corpus_pipeline.cut_benchmark_text(spark, docs, str(tmp_path)).collect()
+    want = {(1, "own  words"), (1, clean), (None, " left"), (3, None)}
+    assert {(r.doc_id, r.text) for r in got} == want and len(got) == 4 and got[0].cut == "x"

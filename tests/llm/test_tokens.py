@@ -84,3 +84,9 @@ def test_packing_keeps_every_token_once(spark, folder):
         assert own.offset.tolist() == [0, *own.length.cumsum()[:-1]]
         assert own.length.sum() <= 256 and own.length.sum() & (own.length.sum() - 1) == 0
     assert pack_documents(empty(spark), f"{folder}/word_bpe_49k.json").count() == 0
+
+
+def test_packing_keeps_large_ids_next_to_null_ones(spark, folder):
+    ids = [1152921504606846977, None, 3]
+    docs = spark.createDataFrame([(i, "some words") for i in ids], "doc_id long, text string")
+    assert {r.doc_id for r in pack_documents(docs, f"{folder}/word_bpe_49k.json").collect()} == set(ids)
