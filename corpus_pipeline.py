@@ -28,28 +28,31 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
     return docs.dropDuplicates(["doc_id", "text"]).join(near_dedup.near_duplicates(docs).where("not kept").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
 
 
-def _cut(docs: DataFrame, numbers: DataFrame, is_word) -> DataFrame:
-    """Cut out words by document; a document of which nothing is left goes."""
-    text = F.when(F.col("cut").isNull(), F.col("text")).otherwise(without_words(F.col("text"), F.col("cut"), is_word))
-    cut = docs.join(numbers, "doc_id", "left").withColumn("text", text)
-    cut = cut.where("cut is null or text rlike '[^ \\\\t-\\\\r]'")
-    if "n_chars" in docs.columns:
-        cut = cut.withColumn("n_chars", F.when(F.col("cut").isNull(), F.col("n_chars")).otherwise(F.length("text")))
-    return cut.select(docs.columns)
+CUT = "numbers of the words to cut"
+
+
+def _cut(docs: DataFrame, columns: list[str], is_word) -> DataFrame:
+    """Cut out the words that ``CUT`` names; a document of which nothing is left goes."""
+    text = F.when(F.col(CUT).isNull(), F.col("text")).otherwise(without_words(F.col("text"), F.col(CUT), is_word))
+    cut = docs.withColumn("text", text).where(F.col(CUT).isNull() | F.col("text").rlike("[^ \\t-\\r]"))
+    if "n_chars" in columns:
+        cut = cut.withColumn("n_chars", F.when(F.col(CUT).isNull(), F.col("n_chars")).otherwise(F.length("text")))
+    return cut.select(columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Each repeated passage stays only in the first document that has it; words of a document's own inside one stay."""
     found = substring_dedup.aligned_passages(docs)
-    numbers = found.groupBy("doc_id").agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list("words")))).alias("cut"))
-    return _cut(docs, stored(numbers, "passages"), NOT_SPACE)
+    numbers = found.groupBy("doc_id").agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list("words")))).alias(CUT))
+    return _cut(docs.join(stored(numbers, "passages"), "doc_id", "left"), docs.columns, NOT_SPACE)
 
 
 def cut_benchmark_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Without the words that belong to a benchmark phrase."""
-    found = decontamination.find_contamination(docs, table(spark, folder, "benchmark"))
-    numbers = found.where(F.size("hit") > 0).select("doc_id", F.col("hit").alias("cut"))
-    return _cut(docs, stored(numbers.dropDuplicates(["doc_id"]), "benchmark-text"), ALPHANUMERIC)
+    # The other columns travel as the id, so each row is cut by what was found in itself.
+    rows = docs.select(F.struct(*[c for c in docs.columns if c != "text"]).alias("row"), "text")
+    found = decontamination.find_contamination(rows, table(spark, folder, "benchmark"), id_col="row")
+    return _cut(found.select("row.*", "text", F.when(F.size("hit") > 0, F.col("hit")).alias(CUT)), docs.columns, ALPHANUMERIC)
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
