@@ -140,6 +140,12 @@ def rejected(classified: DataFrame, feed: str) -> DataFrame:
                     reason_name(F.col("code")).alias("reason")))
 
 
+def rejected_union(parsed: DataFrame) -> DataFrame:
+    """The rejects table of parsed rows of several feeds, tagged by ``feed``; copies are merged."""
+    return (parsed.where(F.col("code") != ACCEPTED)
+            .select("feed", "partition_id", "seq", "value", reason_name(F.col("code")).alias("reason")).distinct())
+
+
 def decode(records: DataFrame, feed: str) -> DataFrame:
     """Accepted records of ``feed`` as typed rows, one row per record."""
     return accepted(classified_records(records, feed), feed)

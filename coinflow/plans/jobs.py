@@ -58,9 +58,14 @@ def decode_blocks(spark: SparkSession, base: str) -> DataFrame:
     return inputs.blocks(spark, base)
 
 
-def feed_rejects(spark: SparkSession, base: str) -> DataFrame:
-    """Every record of the three feeds that fails decoding, with its reason."""
-    return decode.feed_rejects(inputs.all_records(spark, base))
+def feed_rejects(spark: SparkSession, base: str, table_path: str | None = None) -> DataFrame:
+    """Write every record of the three feeds that fails decoding to a table, with its reason; returns the table."""
+    return _merge_rejects(spark, decode.feed_rejects(inputs.all_records(spark, base)), table_path)
+
+
+def _merge_rejects(spark: SparkSession, rejects: DataFrame, path: str | None) -> DataFrame:
+    return tables.merge_by_key(spark, path or fresh_folder(spark, "feed-rejects"), rejects,
+                               ["feed", "partition_id", "seq"], partition_by=("feed",))
 
 
 def filter_required_keys(spark: SparkSession, base: str) -> DataFrame:
@@ -79,9 +84,24 @@ def _raw_tx_rates(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame]
     return inputs.records(spark, base, TRANSACTION), inputs.records(spark, base, RATE)
 
 
-def transaction_stats(spark: SparkSession, base: str, length: str = WINDOW) -> DataFrame:
-    """Per five-minute window: deduplicated count, total, maximum, euro values."""
-    return windows.transaction_stats_from_records(*_raw_tx_rates(spark, base), length)
+def _stats(spark: SparkSession, base: str) -> DataFrame:
+    return windows.transaction_stats_from_records(*_raw_tx_rates(spark, base))
+
+
+def transaction_stats(spark: SparkSession, base: str, length: str = WINDOW, rejects_path: str | None = None,
+                      stats_path: str | None = None) -> DataFrame:
+    """Per five-minute window: deduplicated count, total, maximum, euro values.
+
+    Writes two tables, the statistics and the rejected records of both feeds
+    with their reasons, and returns the statistics.  Both come from the same
+    decoded rows, so no message is parsed twice.
+    """
+    parsed = windows.parsed_union(*_raw_tx_rates(spark, base)).persist(StorageLevel.MEMORY_AND_DISK)
+    _merge_rejects(spark, decode.rejected_union(parsed), rejects_path)
+    stats = windows.stats_from_parts(windows.window_parts_from_parsed(parsed.drop("value"), length))
+    written = tables.merge_by_key(spark, stats_path or fresh_folder(spark, "transaction-stats"), stats, ["window_start"])
+    parsed.unpersist()
+    return written
 
 
 def union_transactions_rates(spark: SparkSession, base: str) -> DataFrame:
@@ -136,11 +156,11 @@ def sliding_window_stats(spark: SparkSession, base: str) -> DataFrame:
 
 
 def transaction_stats_rollup(spark: SparkSession, base: str) -> DataFrame:
-    return reports.transaction_stats_rollup(transaction_stats(spark, base))
+    return reports.transaction_stats_rollup(_stats(spark, base))
 
 
 def top_windows_by_volume(spark: SparkSession, base: str) -> DataFrame:
-    return reports.top_windows_by_volume(transaction_stats(spark, base))
+    return reports.top_windows_by_volume(_stats(spark, base))
 
 
 def windows_without_rate(spark: SparkSession, base: str) -> DataFrame:
@@ -148,7 +168,7 @@ def windows_without_rate(spark: SparkSession, base: str) -> DataFrame:
 
 
 def volume_anomalies(spark: SparkSession, base: str) -> DataFrame:
-    return reports.volume_anomalies(transaction_stats(spark, base))
+    return reports.volume_anomalies(_stats(spark, base))
 
 
 # ---------------------------------------------------------------- as-of
@@ -222,7 +242,7 @@ def traffic_between_blocks(spark: SparkSession, base: str) -> DataFrame:
 
 
 def transaction_documents(spark: SparkSession, base: str) -> DataFrame:
-    return documents.transaction_documents(transaction_stats(spark, base))
+    return documents.transaction_documents(_stats(spark, base))
 
 
 def block_documents(spark: SparkSession, base: str) -> DataFrame:
@@ -242,7 +262,7 @@ def index_actions(spark: SparkSession, base: str,
                   params: dict[str, object] | None = None) -> DataFrame:
     """Index actions for window stats, valued blocks and rates."""
     rates = inputs.rates(spark, base)
-    stats = transaction_stats(spark, base)
+    stats = _stats(spark, base)
     valued = blocks.block_stats(inputs.blocks(spark, base), rates)
     return documents.index_actions(stats, valued, rates, params)
 
@@ -259,7 +279,6 @@ def index_feeds(spark: SparkSession, base: str | None, actions_path: str | None
     request parameters of every action.
     """
     actions_path = actions_path or fresh_folder(spark, "index-actions")
-    rejects_path = rejects_path or fresh_folder(spark, "feed-rejects")
     if feed_paths:
         from coinflow.sources.feeds import read_feed
         feeds = {f: read_feed(spark, feed_paths[f]) for f in FEEDS}
@@ -278,8 +297,7 @@ def index_feeds(spark: SparkSession, base: str | None, actions_path: str | None
     rejected = decode.rejected(classified[TRANSACTION], TRANSACTION).unionByName(
         decode.rejected(classified[RATE], RATE)).unionByName(
         decode.rejected(classified[BLOCK], BLOCK))
-    tables.merge_by_key(spark, rejects_path, rejected, ["feed", "partition_id", "seq"],
-                        partition_by=("feed",))
+    _merge_rejects(spark, rejected, rejects_path)
     written = tables.merge_by_key(spark, actions_path, actions, ["id"], partition_by=("index",))
     for df in classified.values():
         df.unpersist()

@@ -82,8 +82,7 @@ def batch_writer(spark: SparkSession, out: str, delay: str, length: str, shape:
                 .drop("last_seq", "last_arrival", "value")
                 .withColumn("start", start).withColumn("hour", F.floor(F.col("start") / HOUR)))
         rows.write.partitionBy("hour").mode("append").parquet(f"{out}/records")
-        (batch.where(F.col("code") != decode.ACCEPTED)
-         .select("feed", "partition_id", "seq", "value", decode.reason_name(F.col("code")).alias("reason"))
+        (decode.rejected_union(batch)
          .write.mode("append").parquet(f"{out}/rejects"))
 
         # One row for each partition, and one for each window: neither grows with the records.

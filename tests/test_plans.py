@@ -30,7 +30,7 @@ def test_no_python_in_batch_plans(spark, data_root):
 
 
 def test_scans_read_only_envelope_columns(spark, data_root):
-    plan = jobs.transaction_stats(spark, f"{data_root}/sf0.001")._jdf.queryExecution() \
+    plan = jobs.window_euro_conversion(spark, f"{data_root}/sf0.001")._jdf.queryExecution() \
         .executedPlan().toString()
     assert "ReadSchema: struct<partition_id:int,seq:bigint,arrival_ts:timestamp,value:string>" \
         in plan
