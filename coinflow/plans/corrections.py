@@ -34,5 +34,5 @@ def late_window_repair(spark: SparkSession, base: str, delay: str = "10 minutes"
     actions = documents.transaction_documents(repaired).select(
         "index", "type", documents.document_id(documents.TRANSACTIONS_INDEX, F.unix_micros("window_start")).alias("id"),
         "document", documents.params_column().alias("params"))
-    tables.merge_by_key(spark, actions_path or fresh_folder(spark, "repair-actions"), actions, ["id"], partition_by=("index",))
+    tables.merge_buckets(spark, actions_path or fresh_folder(spark, "repair-actions"), actions, ["id"], ("index",))
     return repaired

@@ -298,7 +298,7 @@ def index_feeds(spark: SparkSession, base: str | None, actions_path: str | None
         decode.rejected(classified[RATE], RATE)).unionByName(
         decode.rejected(classified[BLOCK], BLOCK))
     _merge_rejects(spark, rejected, rejects_path)
-    written = tables.merge_by_key(spark, actions_path, actions, ["id"], partition_by=("index",))
+    written = tables.merge_buckets(spark, actions_path, actions, ["id"], ("index",))
     for df in classified.values():
         df.unpersist()
     return written
