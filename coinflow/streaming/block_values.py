@@ -85,4 +85,6 @@ def read_blocks(spark: SparkSession, out: str, schema: str) -> DataFrame:
     """The stored rows, one for each block record; ``schema`` is theirs without ``hour``."""
     if not folder_values(spark, f"{out}/blocks", "hour"):
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(f"{out}/blocks").dropDuplicates(_IDS).drop("hour")
+    stored = spark.read.schema(schema).parquet(f"{out}/blocks").drop("hour")
+    # Copies of a record are equal, so any of them will do.
+    return stored.groupBy(*_IDS).agg(F.first(F.struct(*stored.columns)).alias("row")).select("row.*")
