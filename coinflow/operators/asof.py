@@ -29,6 +29,8 @@ from pyspark.sql import functions as F
 from coinflow.functions.time_buckets import bucket_id
 
 DEFAULT_BUCKET_SECONDS = 3600
+#: For transactions, of which a busy feed has very many an hour.
+TRANSACTION_BUCKET_SECONDS = 10
 
 _KIND = "_kind"      # 0 for a rate, 1 for a target: rates first at equal times
 _BUCKET = "_bucket"

@@ -47,7 +47,7 @@ def payments(out: Column) -> Column:
 def valued_payments(tx_records: DataFrame, rates: DataFrame, keys: tuple[str, ...] = ("out",)) -> DataFrame:
     """Per hash: its ``payments`` and the rate when its last record arrived, with the text of other ``keys``."""
     last = last_messages(tx_records, keys).withColumn("payments", payments(F.col("out"))).drop("out")
-    return asof.asof_last_value(last, rates, "rate", "rate", bucket_seconds=300)
+    return asof.asof_last_value(last, rates, "rate", "rate", bucket_seconds=asof.TRANSACTION_BUCKET_SECONDS)
 
 
 def address_receipts(tx_records: DataFrame, rates: DataFrame) -> DataFrame:

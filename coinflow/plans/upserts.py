@@ -28,17 +28,33 @@ def _per_hash(tx: DataFrame) -> DataFrame:
                  F.max("arrival_ts").alias("last_arrival_ts")))
 
 
+def _offset_bitmaps(records: DataFrame) -> DataFrame:
+    """The offsets of records as bitmaps: ``partition_id``, ``chunk`` and ``offsets``, a bit for each of 32,768 offsets."""
+    return records.groupBy("partition_id", F.bitmap_bucket_number("seq").alias("chunk")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position("seq")).alias("offsets"))
+
+
+def _not_in(records: DataFrame, bitmaps: DataFrame) -> DataFrame:
+    """The records whose offset is in none of the bitmaps."""
+    found = records.withColumn("chunk", F.bitmap_bucket_number("seq")).join(bitmaps, ["partition_id", "chunk"], "left")
+    is_set = F.expr("shiftright(cast(conv(hex(substring(offsets, cast(bitmap_bit_position(seq) div 8 as int) + 1, 1)), 16, 10) as int),"
+                    " cast(bitmap_bit_position(seq) % 8 as int)) & 1 = 1")
+    return found.where(~F.coalesce(is_set, F.lit(False))).select(records.columns)
+
+
 def merge_latest_by_hash(spark: SparkSession, tx: DataFrame, root: str) -> DataFrame:
     """Merge decoded transactions into the table keyed by hash at ``root``.
 
-    The table keeps, next to the per-hash rows, the ids (partition, offset)
-    of every record merged so far, in the same committed version.  Records
+    The table keeps, next to the per-hash rows and in the same committed version,
+    which records were merged so far, as one bit for each offset.  Records
     already merged are skipped, so any split of the feed into batches, in
     any order, and any rerun, gives the table of a single pass.
     """
     hashed = tx.where(F.col("transaction_hash").isNotNull())
     seen = tables.read_current(spark, root, part=MERGED)
-    fresh = hashed if seen is None else hashed.join(seen, ["partition_id", "seq"], "left_anti")
+    if seen is not None and "seq" in seen.columns:  # a table that lists every record
+        seen = _offset_bitmaps(seen)
+    fresh = hashed if seen is None else _not_in(hashed, seen)
     # Both parts of the new version read the new records: keep the narrow
     # decoded rows instead of decoding the feed twice.
     fresh = fresh.persist(StorageLevel.MEMORY_AND_DISK)
@@ -46,7 +62,7 @@ def merge_latest_by_hash(spark: SparkSession, tx: DataFrame, root: str) -> DataF
     current = tables.read_current(spark, root, part=LATEST)
     if current is None:
         merged = update
-        ids = fresh.select("partition_id", "seq")
+        offsets = _offset_bitmaps(fresh)
     else:
         a, b = current.alias("a"), update.alias("b")
         joined = a.join(b, "transaction_hash", "full")
@@ -60,8 +76,9 @@ def merge_latest_by_hash(spark: SparkSession, tx: DataFrame, root: str) -> DataF
              + F.coalesce(F.col("b.nb_seen"), F.lit(0))).alias("nb_seen"),
             F.least("a.first_arrival_ts", "b.first_arrival_ts").alias("first_arrival_ts"),
             F.greatest("a.last_arrival_ts", "b.last_arrival_ts").alias("last_arrival_ts"))
-        ids = seen.unionByName(fresh.select("partition_id", "seq"))
-    path = tables.write_version(spark, root, {LATEST: merged, MERGED: ids})
+        offsets = seen.unionByName(_offset_bitmaps(fresh)).groupBy("partition_id", "chunk").agg(
+            F.bitmap_or_agg("offsets").alias("offsets"))
+    path = tables.write_version(spark, root, {LATEST: merged, MERGED: offsets})
     fresh.unpersist()
     return latest_view(spark.read.parquet(f"{path}/{LATEST}"))
 
