@@ -121,7 +121,7 @@ def fit_languages(labelled: DataFrame, per_language: int = 400, clusters: int =
                 yield pa.RecordBatch.from_arrays([part.column("lang"), pa.array([c.tobytes() for c in counts])],
                                                  ["lang", "counts"])
 
-    found = (rows.where("lang is not null").join(chosen, "id", "left_semi").select("lang", "text")
+    found = (rows.where("lang is not null").join(F.broadcast(chosen), "id", "left_semi").select("lang", "text")
              .mapInArrow(count, "lang string, counts binary").collect())
     found = sorted((r.lang, bytes(r.counts)) for r in found)
     counts = np.frombuffer(b"".join(c for _, c in found), np.float32).reshape(-1, BUCKETS).astype(float)
