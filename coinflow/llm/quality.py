@@ -53,10 +53,17 @@ def repeated_words(windows: Column) -> Column:
     return F.when(F.size(F.array_distinct(windows)) == F.size(windows), 0).otherwise(words)
 
 
-def bucket_ratios(docs: DataFrame, trusted: DataFrame, id_col: str, text_col: str) -> list[float]:
+def some_of(ids: DataFrame, most: int) -> DataFrame:
+    """All of the distinct ``id``, or about ``most`` of them, chosen by their hash."""
+    share = most / max(ids.distinct().count(), most)
+    return ids.distinct().where(F.pmod(F.xxhash64("id"), F.lit(1 << 30)) < int(share * (1 << 30)))
+
+
+def bucket_ratios(docs: DataFrame, trusted: DataFrame, most_trusted: int, id_col: str, text_col: str) -> list[float]:
     """For each bucket, the logarithm of its share in trusted text over its share in all text."""
-    marked = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(
-        trusted.select(F.col(id_col).alias("id"), F.lit(1).alias("trusted")).distinct(), "id", "left")
+    chosen = some_of(trusted.select(F.col(id_col).alias("id")), most_trusted).withColumn("trusted", F.lit(1))
+    # With a broadcast of bounded size, no text crosses the network.
+    marked = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(F.broadcast(chosen), "id", "left")
     hashed = marked.select("trusted", word_hashes(F.col("text")).alias("hashes"))
     buckets = F.flatten(for_each_ngram(F.col("hashes"), F.array))
     counts = (hashed.select("trusted", F.explode(buckets).alias("bucket"))
@@ -69,18 +76,19 @@ def bucket_ratios(docs: DataFrame, trusted: DataFrame, id_col: str, text_col: st
             for b in range(BUCKETS)]
 
 
-def judge_quality(docs: DataFrame, trusted: DataFrame, threshold: float = -0.06, id_col: str = "doc_id",
-                  text_col: str = "text") -> DataFrame:
+def judge_quality(docs: DataFrame, trusted: DataFrame, threshold: float = -0.06, most_trusted: int = 200_000,
+                  id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Counts, base rules and verdict for every document.
 
-    ``trusted`` holds the ids of trusted documents.  Returns the id,
+    ``trusted`` holds the ids of trusted documents, of which about
+    ``most_trusted`` are learnt from; raw text is counted whole.  Returns the id,
     ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines``,
     ``n_repeat_words``, ``base_failed`` (under 50 words, or over half of them
     in repeated windows), ``score`` and ``kept``.  Null texts have no words;
     a text without words scores 0 and fails the base rules.  Without trusted
     text every score is near 0.  A row for each input row.
     """
-    ratios = ",".join(f"{r:.6g}" for r in bucket_ratios(docs, trusted, id_col, text_col))
+    ratios = ",".join(f"{r:.6g}" for r in bucket_ratios(docs, trusted, most_trusted, id_col, text_col))
     ratios = F.split(F.lit(ratios), ",").cast("array<double>")
     text = F.coalesce(F.col("text"), F.lit(""))
     lines = F.filter(F.split(text, "\n"), lambda x: x.rlike(r"[^ \t-\r]"))
