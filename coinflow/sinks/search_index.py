@@ -112,19 +112,16 @@ def read_spool(spark, folder: str, keep: Iterable[str] = ()) -> DataFrame:
     """The spooled bulk requests as ``index, type, id, document, params`` rows,
     and the columns ``keep`` that the folder is partitioned by.
 
-    Each file is read whole (files are capped in size when written) and its
-    lines are paired by position: action line, then document line.
+    Each file is read whole (files are capped in size when written) and cut
+    once into its requests, each an action line and its document line.
     """
     from pyspark.sql import functions as F
-    files = spark.read.text(folder, wholetext=True).where(F.length("value") > 0)
-    lines = F.split(F.regexp_replace("value", "\n$", ""), "\n")
-    pairs = F.transform(
-        F.sequence(F.lit(0), (F.size(lines) / 2).cast("int") - 1),
-        lambda i: F.struct(lines[i * 2].alias("meta"), lines[i * 2 + 1].alias("document")))
-    rows = files.select(*keep, F.explode(pairs).alias("p")).select(
+    files = spark.read.text(folder, wholetext=True)
+    requests = files.select(*keep, F.explode(F.regexp_extract_all("value", F.lit("[^\n]+\n[^\n]*"), F.lit(0))).alias("request"))
+    rows = requests.select(
         *keep,
-        F.from_json("p.meta", "struct<index: map<string,string>>").getField("index").alias("m"),
-        F.col("p.document").alias("document"))
+        F.from_json(F.substring_index("request", "\n", 1), "struct<index: map<string,string>>").getField("index").alias("m"),
+        F.substring_index("request", "\n", -1).alias("document"))
     reserved = F.array(F.lit("_index"), F.lit("_type"), F.lit("_id"))
     return rows.select(
         *keep, F.col("m")["_index"].alias("index"), F.col("m")["_type"].alias("type"),

@@ -1,6 +1,7 @@
 """The search-index sink, against a recording transport (no network)."""
 
 import json
+import time
 
 from coinflow.plans import jobs
 from coinflow.sinks import search_index
@@ -76,3 +77,17 @@ def test_spooled_bulk_requests_read_back_as_the_actions(spark, data_root, tmp_pa
     assert got.where("size(params) > 0").count() == 0
     lines = spark.read.text(str(tmp_path / "bulk")).count()
     assert lines == 2 * want.count()
+
+
+def _many_actions(spark, n):
+    return spark.range(0, n, 1, 1).selectExpr("'rates' as index", "'rate' as type", "cast(id as string) as id",
+                                              "concat('{\"rate\":', id, '}') as document", "map('routing', cast(id % 7 as string)) as params")
+
+
+def test_reading_back_a_large_file_takes_time_in_proportion_to_its_size(spark, tmp_path):
+    sent = _many_actions(spark, 20_000)
+    folder = search_index.spool_actions(sent, str(tmp_path / "bulk"))
+    begin = time.monotonic()
+    got = {tuple(r[:4]) + (r.params["routing"],) for r in search_index.read_spool(spark, folder).collect()}
+    assert time.monotonic() - begin < 20
+    assert got == {("rates", "rate", str(i), f'{{"rate":{i}}}', str(i % 7)) for i in range(20_000)}
