@@ -3,8 +3,11 @@
 import json
 import time
 
+from pyspark.sql import functions as F
+
 from coinflow.plans import jobs
 from coinflow.sinks import search_index
+from coinflow.streaming import search_service
 
 
 class Recorder:
@@ -91,3 +94,13 @@ def test_reading_back_a_large_file_takes_time_in_proportion_to_its_size(spark, t
     got = {tuple(r[:4]) + (r.params["routing"],) for r in search_index.read_spool(spark, folder).collect()}
     assert time.monotonic() - begin < 20
     assert got == {("rates", "rate", str(i), f'{{"rate":{i}}}', str(i % 7)) for i in range(20_000)}
+
+
+def test_the_last_of_many_delivered_requests_is_found_in_time(spark, tmp_path):
+    for delivery, n in ((0, 20_000), (1, 10)):
+        search_index.spool_actions(_many_actions(spark, n).withColumn("document", F.lit(f'{{"delivery":{delivery}}}')),
+                                   f"{tmp_path}/stream=rates/delivery={delivery}")
+    begin = time.monotonic()
+    got = {r.id: r.document for r in search_service.last_requests(spark, str(tmp_path)).collect()}
+    assert time.monotonic() - begin < 20
+    assert got == {str(i): f'{{"delivery":{int(i < 10)}}}' for i in range(20_000)}
