@@ -59,7 +59,7 @@ def last_value(obj: Column, key: str) -> Column:
 
 def is_json_type(typed: Column, *kinds: str) -> Column:
     """Whether a variant is of one of the kinds, named as in its schema."""
-    return F.regexp_extract(F.schema_of_variant(typed), "^[A-Z]+", 0).isin(*kinds)
+    return F.substring_index(F.schema_of_variant(typed), "(", 1).isin(*kinds)
 
 
 def number_value(obj: Column, typed: Column, key: str) -> Column:

@@ -95,23 +95,23 @@ def parse_records(records: DataFrame, feed: str, extra: tuple[str, ...] = ()) ->
     raw ``value``.  Copies are not merged.  ``extra`` names further keys of the
     message, whose text is added under their names.
 
-    The two parses are projected as columns first and everything else reads
-    those columns: expressions that use the parse inside a conditional branch
-    would otherwise evaluate it again, since common-subexpression elimination
-    does not reach into branches.
+    The two parses, the number and the code are projected as columns one after
+    another, and what follows reads those columns: expressions that use them
+    inside a conditional branch would otherwise evaluate them again, since
+    common-subexpression elimination does not reach into branches.
     """
     key, time_key = NUMBER_KEY[feed], TIME_KEY[feed]
     parsed = records.select(
         *ENVELOPE_KEYS, "value",
         parse_object(F.col("value")).alias("_obj"),
         parse_typed(F.col("value"), [key, time_key]).alias("_typed"))
-    obj = F.col("_obj")
-    number = number_value(obj, F.col("_typed")[key], key)
-    code = reject_code(feed, obj, number)
-    return parsed.select(
+    obj, number, code = F.col("_obj"), F.col("_number"), F.col("code")
+    numbered = parsed.select("*", number_value(obj, F.col("_typed")[key], key).alias("_number"))
+    coded = numbered.select("*", reject_code(feed, obj, number).alias("code"))
+    return coded.select(
         *ENVELOPE_KEYS,
         *_fields(feed, obj, F.when(code == ACCEPTED, number), text_value(obj, F.col("_typed")[time_key], time_key)),
-        code.alias("code"),
+        "code",
         F.when(code != ACCEPTED, F.col("value")).alias("value"),
         *[last_value(obj, key).alias(key) for key in extra],
     )

@@ -46,3 +46,12 @@ def test_window_filter_reaches_the_scan(spark, data_root):
     plan = tx.where(F.col("arrival_ts") >= F.lit("2026-03-05").cast("timestamp")) \
         ._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(arrival_ts), GreaterThanOrEqual(arrival_ts" in plan
+
+
+def test_the_number_of_a_message_is_read_once(spark, data_root):
+    from coinflow.operators import decode
+    from coinflow.plans import inputs
+    parsed = decode.parse_records(inputs.records(spark, f"{data_root}/sf0.001", "transaction"), "transaction")
+    plan = parsed._jdf.queryExecution().optimizedPlan().toString()
+    # Twice for the number, where it is compared and returned, and once for the timestamp.
+    assert plan.count("from_json") == 2 and plan.count("variant_get") == 3
