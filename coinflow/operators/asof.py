@@ -39,13 +39,15 @@ _VALUE = "_asof_value"
 
 def asof_last_value(targets: DataFrame, events: DataFrame, value_col: str,
                     out_col: str, bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
-                    default: float | None = 0.0) -> DataFrame:
+                    default: float | None = 0.0, times: DataFrame | None = None) -> DataFrame:
     """``targets`` plus ``out_col``: the ``value_col`` of the last event by
     ``(arrival_ts, partition_id, seq)`` with ``arrival_ts`` at or before the
     target's, else ``default``.
 
     Both inputs need ``arrival_ts, partition_id, seq``; events whose value is
-    null are skipped.
+    null are skipped.  ``times`` is any table whose ``arrival_ts`` include
+    those of the targets, such as the raw records they come from.  Buckets
+    are listed from it, so that costly targets are computed only once.
     """
     tcols = targets.columns
     t = targets.select(
@@ -72,7 +74,9 @@ def asof_last_value(targets: DataFrame, events: DataFrame, value_col: str,
                .groupBy(_BUCKET)
                .agg(F.max_by(_VALUE, F.struct("arrival_ts", "partition_id", "seq"))
                     .alias("_bucket_last")))
-    buckets = both.where(F.col(_KIND) == 1).select(_BUCKET).distinct()
+    buckets = both.where(F.col(_KIND) == 1) if times is None else times.select(
+        bucket_id(F.col("arrival_ts"), bucket_seconds).alias(_BUCKET))
+    buckets = buckets.select(_BUCKET).distinct()
     timeline = buckets.join(summary, _BUCKET, "full")
     carried = timeline.select(
         _BUCKET,

@@ -27,27 +27,29 @@ def last_messages(tx_records: DataFrame, keys: tuple[str, ...]) -> DataFrame:
     parsed = decode.parse_records(tx_records, TRANSACTION, keys)
     accepted = F.when(F.col("code") == decode.ACCEPTED, F.col("transaction_hash"))
     last = (parsed.select(accepted.alias("transaction_hash"), record_order().alias("ord"), F.struct(*keys).alias("message"))
-            .groupBy("transaction_hash").agg(F.max_by("message", "ord").alias("message"), F.max("ord").alias("ord")))
-    return last.where(F.col("transaction_hash").isNotNull()).select("transaction_hash", "ord.*", "message.*")
+            .groupBy("transaction_hash").agg(F.max_by("message", "ord").alias("message"), F.max("ord").alias("ord"),
+                                              F.count("transaction_hash").alias("named")))
+    # A filter on the hash itself would run before the aggregation, and parse each message several times more.
+    return last.where("named > 0").select("transaction_hash", "ord.*", "message.*")
 
 
 def payments(out: Column) -> Column:
     """The valid entries of a payment list as ``address`` and ``value`` (satoshis); null where there is no list."""
-    def entry(text: Column) -> Column:
-        typed = parse_typed(text, ["addr", "value"])
+    def entry(typed: Column) -> Column:
         value = F.try_variant_get(typed["value"], "$", "decimal(38,8)")
         whole = F.when(is_json_type(typed["value"], "BIGINT", "DECIMAL", "DOUBLE") & (value == F.floor(value)), value)
         return F.struct(F.when(is_json_type(typed["addr"], "STRING"), F.try_variant_get(typed["addr"], "$", "string")).alias("address"),
                         whole.try_cast("decimal(28,0)").alias("value"))
 
-    entries = F.transform(F.from_json(out, "array<string>", STRICT_JSON), entry)
-    return F.filter(entries, lambda e: e["address"].isNotNull() & e["value"].isNotNull())
+    # Parsed in a step of its own, so that each entry is parsed once and not for every use.
+    typed = F.transform(F.from_json(out, "array<string>", STRICT_JSON), lambda text: parse_typed(text, ["addr", "value"]))
+    return F.filter(F.transform(typed, entry), lambda e: e["address"].isNotNull() & e["value"].isNotNull())
 
 
 def valued_payments(tx_records: DataFrame, rates: DataFrame, keys: tuple[str, ...] = ("out",)) -> DataFrame:
     """Per hash: its ``payments`` and the rate when its last record arrived, with the text of other ``keys``."""
     last = last_messages(tx_records, keys).withColumn("payments", payments(F.col("out"))).drop("out")
-    return asof.asof_last_value(last, rates, "rate", "rate", bucket_seconds=asof.TRANSACTION_BUCKET_SECONDS)
+    return asof.asof_last_value(last, rates, "rate", "rate", bucket_seconds=asof.TRANSACTION_BUCKET_SECONDS, times=tx_records)
 
 
 def address_receipts(tx_records: DataFrame, rates: DataFrame) -> DataFrame:

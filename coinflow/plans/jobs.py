@@ -187,7 +187,8 @@ def transaction_euro_asof(spark: SparkSession, base: str) -> DataFrame:
     tx = inputs.transactions(spark, base).select(
         "partition_id", "seq", "arrival_ts", "transaction_hash", "transaction_total_amount")
     valued = asof.asof_last_value(tx, inputs.rates(spark, base), "rate", "rate",
-                                  bucket_seconds=asof.TRANSACTION_BUCKET_SECONDS)
+                                  bucket_seconds=asof.TRANSACTION_BUCKET_SECONDS,
+                                  times=inputs.records(spark, base, TRANSACTION))
     return valued.withColumn("amount_euro",
                              F.col("transaction_total_amount") * F.col("rate"))
 

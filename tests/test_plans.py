@@ -55,3 +55,9 @@ def test_the_number_of_a_message_is_read_once(spark, data_root):
     plan = parsed._jdf.queryExecution().optimizedPlan().toString()
     # Twice for the number, where it is compared and returned, and once for the timestamp.
     assert plan.count("from_json") == 2 and plan.count("variant_get") == 3
+
+
+def test_address_receipts_parses_each_message_and_payment_once(spark, data_root):
+    plan = jobs.address_receipts(spark, f"{data_root}/sf0.001")._jdf.queryExecution().optimizedPlan().toString()
+    # Two for a transaction, one for its list, one for an entry, and two for each of two reads of the rates.
+    assert plan.count("from_json") == 8
