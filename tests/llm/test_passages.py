@@ -49,6 +49,16 @@ def test_changed_passages_are_found(spark):
         assert found <= {(2 * k + 1, 2 * k) for k in range(100)} and len(found) >= least
 
 
+def test_changed_passages_whose_parts_stand_in_earlier_documents(spark):
+    rng = random.Random(17)
+    passages = [prose(rng, 60).split() for _ in range(20)]
+    texts = [" ".join([prose(rng, 30), *p[a:a + 15], prose(rng, 30)]) for p in passages for a in (0, 11, 22, 33, 45)]
+    texts += [" ".join([prose(rng, 30), *p, prose(rng, 30)]) for p in passages]
+    texts += [" ".join([prose(rng, 30), *("changed" if k % 10 == 9 else w for k, w in enumerate(p)), prose(rng, 30)]) for p in passages]
+    found = {(r.doc_id, r.other_id) for r in repeated_passages(table(spark, texts)).collect()}
+    assert found == {(120 + k, 100 + k) for k in range(20)}
+
+
 def test_repeated_rows_and_copies_without_an_id_stay_once(spark):
     rng = random.Random(15)
     a, b, c = (prose(rng, 60) for _ in range(3))
