@@ -59,6 +59,13 @@ def test_changed_passages_whose_parts_stand_in_earlier_documents(spark):
     assert found == {(120 + k, 100 + k) for k in range(20)}
 
 
+def test_a_run_of_repeated_words_is_one_passage(spark):
+    rng = random.Random(18)
+    texts = [" ".join([prose(rng, 30), *["to", "and"] * n, prose(rng, 30)]) for n in (300, 200, 400)]
+    found = [(r.doc_id, r.other_id, r.end - r.start) for r in repeated_passages(table(spark, texts)).collect()]
+    assert (1, 0, 400) in found and {w for i, _, w in found if i == 2} >= {600} and len(found) <= 5
+
+
 def test_repeated_rows_and_copies_without_an_id_stay_once(spark):
     rng = random.Random(15)
     a, b, c = (prose(rng, 60) for _ in range(3))
