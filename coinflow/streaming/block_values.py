@@ -58,8 +58,10 @@ def batch_writer(out: str, shape: Callable[[DataFrame], DataFrame],
         spark = batch.sparkSession
         accepted = batch.withColumn("hour", bucket_id(F.col("arrival_ts"), HOUR_SECONDS)).persist()
         good = accepted.where((F.col("code") == decode.ACCEPTED) & F.col("arrival_ts").isNotNull())
-        good.where(F.col("feed") == RATE).select(*decode.ENVELOPE_KEYS, "rate", "hour").write.partitionBy("hour").mode(
-            "append").parquet(f"{out}/rates")
+        # Few rows but perhaps many hours, each a file: all cores share the hours.
+        (good.where(F.col("feed") == RATE).select(*decode.ENVELOPE_KEYS, "rate", "hour")
+         .repartition(spark.sparkContext.defaultParallelism, "hour")
+         .write.partitionBy("hour").mode("append").parquet(f"{out}/rates"))
         blocks = good.where(F.col("feed") == BLOCK).dropDuplicates(_IDS)
         hours = sorted(row.hour for row in blocks.select("hour").distinct().collect())  # as many as hours
         # A copy of a block that an earlier micro-batch had is not valued again.

@@ -33,8 +33,8 @@ _RECORDS = ("feed string, partition_id int, seq long, arrival_ts timestamp, tran
 _REJECTS = "feed string, partition_id int, seq long, value string, reason string"
 
 
-def _micros(spark: SparkSession, interval: str) -> int:
-    return spark.sql(f"select unix_micros(timestamp_micros(0) + interval {interval})").first()[0]
+def _micros(spark: SparkSession, *intervals: str) -> tuple[int, ...]:
+    return tuple(spark.sql("select " + ", ".join(f"unix_micros(timestamp_micros(0) + interval {i})" for i in intervals)).first())
 
 
 def _last_state(spark: SparkSession, out: str, batch_id: int) -> tuple[dict, set[int]]:
@@ -67,7 +67,7 @@ def batch_writer(spark: SparkSession, out: str, delay: str, length: str, shape:
 
     ``deliver`` gets the rows of every window that closes or changes, with the batch's number.
     """
-    delay_us, length_us = _micros(spark, delay), _micros(spark, length)
+    delay_us, length_us = _micros(spark, delay, length)
 
     def process(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
@@ -81,7 +81,8 @@ def batch_writer(spark: SparkSession, out: str, delay: str, length: str, shape:
                 .join(known, ["feed", "partition_id"], "left").where(~F.coalesce(late, F.lit(False)))
                 .drop("last_seq", "last_arrival", "value")
                 .withColumn("start", start).withColumn("hour", F.floor(F.col("start") / HOUR)))
-        rows.write.partitionBy("hour").mode("append").parquet(f"{out}/records")
+        # An hour is written by one task, or by more if it is large: not by every task that read some of it.
+        rows.hint("rebalance", "hour").write.partitionBy("hour").mode("append").parquet(f"{out}/records")
         (decode.rejected_union(batch)
          .write.mode("append").parquet(f"{out}/rejects"))
 

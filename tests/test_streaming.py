@@ -13,10 +13,11 @@ import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 
+from coinflow.operators import windows
 from coinflow.plans import jobs
 from coinflow.schemas import FEED_TABLES
-from coinflow.sources.feeds import KafkaTopic, kafka_feed
-from coinflow.streaming import index_stream, live, search_service, window_stats
+from coinflow.sources.feeds import KafkaTopic, feed_path, kafka_feed, read_feed
+from coinflow.streaming import block_values, index_stream, live, search_service, window_stats
 from tests.test_search_sink import Recorder
 
 PARTS = 4
@@ -261,3 +262,12 @@ def test_search_service_across_a_restart(spark, sliced, tmp_path):
     for query in running:
         query.stop()
     assert _same(search_service.last_requests(spark, f"{folder}/out/requests").select(columns), want.select(columns))
+
+
+def test_an_hour_is_one_file_however_many_tasks_read_it(spark, data_root, tmp_path):
+    tx, rates, blocks = (read_feed(spark, feed_path(f"{data_root}/sf0.001", feed), partitions=4) for feed in ("transaction", "rate", "block"))
+    window_stats.batch_writer(spark, f"{tmp_path}/windows", "10 minutes", "5 minutes", lambda rows: rows)(windows.parsed_union(tx, rates), 0)
+    block_values.batch_writer(f"{tmp_path}/blocks", live._block_rows)(block_values.parsed_union(blocks, rates), 0)
+    for table in ("windows/records", "blocks/rates"):
+        hours = list(tmp_path.glob(f"{table}/hour=*"))
+        assert hours and all(len(list(hour.glob("*.parquet"))) == 1 for hour in hours)
