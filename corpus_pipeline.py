@@ -14,7 +14,7 @@ from coinflow.llm import decontamination, near_dedup, packing, substring_dedup,
 from coinflow.llm.components import stored
 from coinflow.llm.excision import without_words
 from coinflow.llm.queries import table, tokenizer_file
-from coinflow.llm.text_arrays import ALPHANUMERIC, NOT_SPACE
+from coinflow.llm.text_arrays import NOT_SPACE
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -28,31 +28,32 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
     return docs.dropDuplicates(["doc_id", "text"]).join(near_dedup.near_duplicates(docs).where("not kept").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
 
 
-CUT = "numbers of the words to cut"
+CUT = "whether words were cut"
 
 
-def _cut(docs: DataFrame, columns: list[str], is_word) -> DataFrame:
-    """Cut out the words that ``CUT`` names; a document of which nothing is left goes."""
-    text = F.when(F.col(CUT).isNull(), F.col("text")).otherwise(without_words(F.col("text"), F.col(CUT), is_word))
-    cut = docs.withColumn("text", text).where(F.col(CUT).isNull() | F.col("text").rlike("[^ \\t-\\r]"))
+def _left(docs: DataFrame, columns: list[str]) -> DataFrame:
+    """The documents after a cut, which ``CUT`` tells of; one of which nothing is left goes."""
+    left = docs.where(~F.col(CUT) | F.col("text").rlike("[^ \\t-\\r]"))
     if "n_chars" in columns:
-        cut = cut.withColumn("n_chars", F.when(F.col(CUT).isNull(), F.col("n_chars")).otherwise(F.length("text")))
-    return cut.select(columns)
+        left = left.withColumn("n_chars", F.when(F.col(CUT), F.length("text")).otherwise(F.col("n_chars")))
+    return left.select(columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Each repeated passage stays only in the first document that has it; words of a document's own inside one stay."""
     found = substring_dedup.aligned_passages(docs)
-    numbers = found.groupBy("doc_id").agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list("words")))).alias(CUT))
-    return _cut(docs.join(stored(numbers, "passages"), "doc_id", "left"), docs.columns, NOT_SPACE)
+    numbers = found.groupBy("doc_id").agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list("words")))).alias("numbers of the words"))
+    rows = docs.join(stored(numbers, "passages"), "doc_id", "left")
+    number = F.col("numbers of the words")
+    return _left(rows.withColumn("text", without_words(F.col("text"), number, NOT_SPACE)).withColumn(CUT, number.isNotNull()), docs.columns)
 
 
 def cut_benchmark_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Without the words that belong to a benchmark phrase."""
     # The other columns travel as the id, so each row is cut by what was found in itself.
     rows = docs.select(F.struct(*[c for c in docs.columns if c != "text"]).alias("row"), "text")
-    found = decontamination.find_contamination(rows, table(spark, folder, "benchmark"), id_col="row")
-    return _cut(found.select("row.*", "text", F.when(F.size("hit") > 0, F.col("hit")).alias(CUT)), docs.columns, ALPHANUMERIC)
+    found = decontamination.find_contamination(rows, table(spark, folder, "benchmark"), id_col="row", cut=True)
+    return _left(found.select("row.*", "text", (F.size("hit") > 0).alias(CUT)), docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

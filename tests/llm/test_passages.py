@@ -1,4 +1,5 @@
 import random
+import re
 
 import corpus_pipeline
 from coinflow.llm.substring_dedup import repeated_passages
@@ -84,3 +85,12 @@ def test_benchmark_text_is_cut_from_the_row_that_has_it(spark, tmp_path):
     got = corpus_pipeline.cut_benchmark_text(spark, docs, str(tmp_path)).collect()
     want = {(1, "own  words"), (1, clean), (None, " left"), (3, None)}
     assert {(r.doc_id, r.text) for r in got} == want and len(got) == 4 and got[0].cut == "x"
+
+
+def test_a_task_cuts_its_texts_in_one_python_step(spark, tmp_path, capsys):
+    rng = random.Random(19)
+    spark.createDataFrame([("a", prose(rng, 12))], "item_id string, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    docs = table(spark, [prose(rng, 60)] * 2)
+    for stage in (corpus_pipeline.cut_repeated_passages, corpus_pipeline.cut_benchmark_text):
+        stage(spark, docs, str(tmp_path)).explain()
+        assert len(re.findall("ArrowEvalPython|MapInArrow", capsys.readouterr().out)) == 1
